@@ -106,8 +106,10 @@ def sensor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("serial").alias("sensors"),
         F.max(F.when(F.col("serial").isNotNull(), F.col("_n"))).alias("_top"),
     )
-    units = readings.groupBy(*keys).agg(F.count_distinct("unit").alias("units"))
-    out = serials.join(units, on=keys, how="inner")
+    units = readings.groupBy(*keys).agg(F.count_distinct("unit").alias("units")).select(
+        *[F.col(k).alias(f"_u_{k}") for k in keys], "units")
+    same = [serials[k].eqNullSafe(units[f"_u_{k}"]) for k in keys]
+    out = serials.join(units, same[0] & same[1] & same[2], how="inner")
     return out.select(*keys, F.col("readings").cast("long"), F.col("sensors").cast("long"),
                       F.col("units").cast("long"),
                       F.coalesce(F.col("_top") / F.col("readings"), F.lit(0.0)).alias("top_share"))
