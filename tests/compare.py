@@ -71,7 +71,30 @@ def compare(spark_df, expected: pd.DataFrame, digits: int = 6) -> list[str]:
         problems.append(f"row count {len(got)} vs {len(exp)}")
     g, e = rows_of(got, got_cols, digits), rows_of(exp, exp_cols, digits)
     if g != e:
-        missing, extra = e - g, g - e
-        problems.append(f"{sum(missing.values())} expected rows missing, e.g. {list(missing)[:2]}; "
-                        f"{sum(extra.values())} unexpected, e.g. {list(extra)[:2]}")
+        missing, extra = _match_close(list((e - g).elements()), list((g - e).elements()))
+        if missing or extra:
+            problems.append(f"{len(missing)} expected rows missing, e.g. {missing[:2]}; "
+                            f"{len(extra)} unexpected, e.g. {extra[:2]}")
     return problems
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _match_close(missing: list, extra: list) -> tuple[list, list]:
+    """Pair rows that differ only by floating-point noise (rounding boundaries, summation order)."""
+    left = list(extra)
+    unmatched = []
+    for row in missing:
+        for i, cand in enumerate(left):
+            if _close(row, cand):
+                del left[i]
+                break
+        else:
+            unmatched.append(row)
+    return unmatched, left
