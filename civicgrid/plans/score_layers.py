@@ -3,41 +3,60 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from civicgrid import schemas
 from civicgrid.operators import lookup, regions
+from civicgrid.operators.cleaning import keep_first
 from civicgrid.operators import store as S
 from civicgrid.session import job_dir
 from civicgrid.sources.tables import read_table
 from civicgrid.sources.versioned import VersionedTable
 
 TABLE_SCHEMA = schemas.SCORE_TABLE.add("record_no", "long")
+NAMES_SCHEMA = StructType([StructField("unit_code", LongType()), StructField("name_record", LongType()),
+                           StructField("health_unit", StringType()), StructField("health_district", StringType())])
+BATCHES_SCHEMA = StructType([StructField("batch_id", LongType())])
 
 
-def score_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, TABLE_SCHEMA)
+class ScoreStore:
+    """The score table plus what its upserts need to stay exact across batches.
 
-
-def load_layers(table: VersionedTable, scores: DataFrame, annual: DataFrame | None) -> str:
-    """Upsert one delivery (plus safety rows) into ``table``; returns the new version.
-
-    Expenses names are re-derived from the first health row of each code over
-    the merged table, so a later, lower-numbered health row renames them.
+    ``table`` holds the rows; ``names`` the first (lowest record number)
+    health row of every code seen so far, which names expenses rows even
+    after that row lost an upsert; ``applied`` the micro-batch ids already
+    merged, so a replayed micro-batch is skipped.
     """
-    current = table.read_or_empty()
-    updates = S.batch_rows(scores, annual)
-    merged = S.merge(current, updates)
-    names = S.health_names(merged.where(F.col("layer") == "health"))
-    names = _lowest_names(names, scores)
-    return table.write(S.rename_expenses(merged, names))
-
 
-def _lowest_names(table_names: DataFrame, scores: DataFrame) -> DataFrame:
-    """First health row per code among the delivered rows (the table keeps only the latest per key)."""
-    delivered_names = S.health_names(S.delivered(scores))
-    both = table_names.unionByName(delivered_names)
-    from civicgrid.operators.cleaning import keep_first
-    return keep_first(both, ["unit_code"], ["name_record"])
+    def __init__(self, spark: SparkSession, root: str):
+        self.root = root.rstrip("/")
+        self.table = VersionedTable(spark, f"{self.root}/table", TABLE_SCHEMA)
+        self.names = VersionedTable(spark, f"{self.root}/health_names", NAMES_SCHEMA)
+        self.applied = VersionedTable(spark, f"{self.root}/applied_batches", BATCHES_SCHEMA)
+
+    def load(self, scores: DataFrame, annual: DataFrame | None = None, batch_id: int | None = None) -> bool:
+        """Upsert one delivery (plus safety rows when ``annual`` is given); False if the batch was applied."""
+        spark = scores.sparkSession
+        done = self.applied.read()
+        if batch_id is not None and done is not None and done.where(F.col("batch_id") == batch_id).count() > 0:
+            return False
+        delivered = S.delivered(scores)
+        names = keep_first(self.names.read_or_empty().unionByName(S.health_names(delivered)),
+                           ["unit_code"], ["name_record"])
+        self.names.write(names)
+        names = self.names.read()
+        updates = S.latest_per_key(S.conform(delivered, names))
+        if annual is not None:
+            updates = updates.unionByName(S.safety_rows(names, annual))
+        merged = S.merge(self.table.read_or_empty(), updates)
+        self.table.write(S.rename_expenses(merged, names))
+        if batch_id is not None:
+            new = spark.createDataFrame([(batch_id,)], BATCHES_SCHEMA)
+            self.applied.write(new if done is None else done.unionByName(new))
+        return True
+
+    def read(self) -> DataFrame:
+        return self.table.read_or_empty().select(*S.COLUMNS)
 
 
 def scores_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,11 +68,11 @@ def scores_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_score_layers(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Load the delivered layers and annual safety into a fresh score table; count rejected rows."""
     root = out_root or job_dir(spark, "score_table")
-    table = score_table(spark, f"{root}/table")
+    store = ScoreStore(spark, root)
     scores = read_table(spark, data_dir, "layer_scores")
-    load_layers(table, scores, read_table(spark, data_dir, "safety_annual"))
+    store.load(scores, read_table(spark, data_dir, "safety_annual"))
     VersionedTable(spark, f"{root}/rejected").write(S.rejected_counts(scores))
-    return table.read().select(*S.COLUMNS)
+    return store.read()
 
 
 def read_layer(table: DataFrame, layer: str) -> DataFrame:
@@ -75,8 +94,9 @@ def delete_scores(spark: SparkSession, data_dir: str, empty_layer: str = "hvac",
     S.check_layer(empty_layer)
     S.check_layer(code_layer)
     root = out_root or job_dir(spark, "score_table")
-    table = score_table(spark, f"{root}/table")
-    load_layers(table, read_table(spark, data_dir, "layer_scores"), read_table(spark, data_dir, "safety_annual"))
+    store = ScoreStore(spark, root)
+    store.load(read_table(spark, data_dir, "layer_scores"), read_table(spark, data_dir, "safety_annual"))
+    table = store.table
     before = table.read()
     registry = read_table(spark, data_dir, "unit_registry")
     prefixed = registry.withColumn("_prefix", F.substring(F.col("unit_code").cast("string"), 1, 5))

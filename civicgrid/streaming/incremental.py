@@ -12,7 +12,7 @@ nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from civicgrid.operators import panel as P
 from civicgrid.plans.monthly_risk import resolved_readings
@@ -21,12 +21,18 @@ from civicgrid.sources.tables import read_table
 from civicgrid.sources.versioned import VersionedTable
 
 KEY = P.PANEL_KEY
-PARTIAL_SCHEMA = StructType.fromDDL(
-    "source_file string, unit_code long, year int, month int, readings long, "
-    "temp_sum double, temp_n long, noise_sum double, noise_n long, high_temp_n long")
-RESULT_SCHEMA = StructType.fromDDL(
-    "unit_code long, year int, month int, readings long, temp_avg double, noise_avg double, high_temp_rate double")
-FILES_SCHEMA = StructType.fromDDL("source_file string")
+_S, _L, _I, _D = StringType(), LongType(), IntegerType(), DoubleType()
+
+
+def _struct(*fields) -> StructType:
+    return StructType([StructField(n, t, True) for n, t in fields])
+
+
+PARTIAL_SCHEMA = _struct(("source_file", _S), ("unit_code", _L), ("year", _I), ("month", _I), ("readings", _L),
+                         ("temp_sum", _D), ("temp_n", _L), ("noise_sum", _D), ("noise_n", _L), ("high_temp_n", _L))
+RESULT_SCHEMA = _struct(("unit_code", _L), ("year", _I), ("month", _I), ("readings", _L), ("temp_avg", _D),
+                        ("noise_avg", _D), ("high_temp_rate", _D))
+FILES_SCHEMA = _struct(("source_file", _S))
 
 
 def file_partials(readings: DataFrame, registry: DataFrame) -> DataFrame:

@@ -17,26 +17,33 @@ def _rows(df):
 
 
 def test_loading_twice_equals_loading_once(spark, tiny, scratch):
-    table = score_layers.score_table(spark, f"{scratch}/table")
+    store = score_layers.ScoreStore(spark, scratch)
     scores = read_table(spark, tiny, "layer_scores")
     annual = read_table(spark, tiny, "safety_annual")
-    score_layers.load_layers(table, scores, annual)
-    once = _rows(table.read())
-    score_layers.load_layers(table, scores, annual)
-    assert _rows(table.read()) == once
-    assert len(table.committed()) == 2
+    store.load(scores, annual)
+    once = _rows(store.read())
+    store.load(scores, annual)
+    assert _rows(store.read()) == once
+    assert len(store.table.committed()) == 2
+
+
+def test_replayed_micro_batch_is_skipped(spark, tiny, scratch):
+    store = score_layers.ScoreStore(spark, scratch)
+    scores = read_table(spark, tiny, "layer_scores")
+    assert store.load(scores, batch_id=0) is True
+    assert store.load(scores, batch_id=0) is False
 
 
 def test_upsert_rules(spark, scratch):
-    table = score_layers.score_table(spark, f"{scratch}/table")
+    store = score_layers.ScoreStore(spark, scratch)
     first = spark.createDataFrame([
         (1, 0, "health", 11020510, "가1동", "가구", 2025, 1, 70.9, None),   # 8-digit code, truncated score, default grade
         (2, 0, "expenses", 1102051000, None, None, 2025, 1, 26.5, 2),       # names from health, half to even
         (3, 0, "stress", 1102051000, "x", "y", 2025, 1, 1.0, 1),            # unknown layer: rejected
         (4, 0, "comfort", 1102051000, "가1동", "가구", 2025, 1, None, 4),     # null score gives 0
     ], LS)
-    score_layers.load_layers(table, first, None)
-    got = {(r.layer, r.year, r.month): r for r in table.read().collect()}
+    store.load(first)
+    got = {(r.layer, r.year, r.month): r for r in store.read().collect()}
     assert set(got) == {("health", 2025, 1), ("expenses", 2025, 1), ("comfort", 2025, 1)}
     assert got[("health", 2025, 1)].unit_code == 1102051000
     assert (got[("health", 2025, 1)].score, got[("health", 2025, 1)].grade) == (70, 3)
@@ -46,8 +53,8 @@ def test_upsert_rules(spark, scratch):
         (0, 1, "health", 1102051000, "옛이름", "가구", 2025, 1, 10.0, 1),   # older record: loses to record 1
         (9, 1, "comfort", 1102051000, "가1동", "가구", 2025, 1, 55.0, 2),    # newer record: wins
     ], LS)
-    score_layers.load_layers(table, later, None)
-    got = {(r.layer, r.year, r.month): r for r in table.read().collect()}
+    store.load(later)
+    got = {(r.layer, r.year, r.month): r for r in store.read().collect()}
     assert got[("health", 2025, 1)].score == 70
     assert got[("comfort", 2025, 1)].score == 55
     # the lowest-numbered health row now names the expenses row
@@ -58,8 +65,7 @@ def test_delete_twice_removes_nothing_more(spark, tiny, scratch):
     first = {r.layer: r for r in score_layers.delete_scores(spark, tiny, out_root=scratch).collect()}
     assert first["hvac"].remaining == 0
     assert first["health"].deleted > 0
-    table = score_layers.score_table(spark, f"{scratch}/table")
-    before = table.read()
+    before = score_layers.ScoreStore(spark, scratch).table.read()
     registry = read_table(spark, tiny, "unit_registry")
     prefix = registry.select(F.min(F.substring(F.col("unit_code").cast("string"), 1, 5))).first()[0]
     codes = registry.where(F.substring(F.col("unit_code").cast("string"), 1, 5) == prefix)
