@@ -81,7 +81,10 @@ def sort_rows(df: DataFrame, by: list[str], descending: Iterable[str] = (), limi
     desc = set(descending)
 
     def key(c: str, flip: bool) -> Column:
+        # the reverse of "nulls last" puts nulls first
         down = (c in desc) != flip
+        if flip:
+            return F.col(c).desc_nulls_first() if down else F.col(c).asc_nulls_first()
         return F.col(c).desc_nulls_last() if down else F.col(c).asc_nulls_last()
 
     ordered = df.orderBy(*[key(c, tail) for c in by])
