@@ -26,22 +26,21 @@ def interpolate_linear(df: DataFrame, key: str, order_by: list[str], cols: list[
     ``v_p + (v_q - v_p) * (i - p) / (q - p)``, whatever the elapsed time.
     ``direction="both"`` extends the first and last known values outwards;
     ``"forward"`` only extends the last one, leaving leading nulls.  Rows
-    with a null key pass through unchanged.
+    with a null key keep their values.
 
-    Scale: one key (sensor) may hold a large share of all rows, so the series
-    is cut into contiguous ``block``s (for example hour buckets of the time
-    column).  Windows run per (key, block), each block is summarised to one
-    row, and a window over those small summaries carries positions and
+    Scale: one key (sensor) may hold a large share of all rows, so a long
+    series is cut into contiguous ``block``s (for example day buckets of the
+    time column).  Windows run per (key, block), each block is summarised to
+    one row, and a window over those small summaries carries positions and
     boundary values across blocks.  No task ever holds a whole series, and
-    no frame ends at unbounded following (that frame is quadratic).
+    no frame ends at unbounded following (that frame is quadratic).  Without
+    a block (short series such as monthly means) the windows run per key.
     """
     if direction not in ("both", "forward"):
         raise ValueError("direction must be 'both' or 'forward'")
     original = df.columns
-    keyed = df.where(F.col(key).isNotNull())
-    passthrough = df.where(F.col(key).isNull())
-
-    x = keyed.withColumn("_blk", block if block is not None else F.lit(0).cast("long"))
+    blocked = block is not None
+    x = df.withColumn("_blk", block if blocked else F.lit(0).cast("long"))
     part = [key, "_blk"]
     asc = [F.col(c).asc_nulls_last() for c in order_by]
     desc = [F.col(c).desc_nulls_first() for c in order_by]
@@ -54,50 +53,55 @@ def interpolate_linear(df: DataFrame, key: str, order_by: list[str], cols: list[
     x = x.withColumns({f"_prev_{c}": F.last(known[c], ignorenulls=True).over(w_fwd) for c in cols})
     x = x.withColumns({f"_next_{c}": F.last(known[c], ignorenulls=True).over(w_bwd) for c in cols})
 
-    summary = x.groupBy(*part).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.max(known[c]).alias(f"_blast_{c}") for c in cols],
-        *[F.min(known[c]).alias(f"_bfirst_{c}") for c in cols],
-    )
-    w_before = Window.partitionBy(key).orderBy(F.col("_blk").asc()).rowsBetween(_UNBOUNDED, -1)
-    w_after = Window.partitionBy(key).orderBy(F.col("_blk").desc()).rowsBetween(_UNBOUNDED, -1)
-    summary = summary.withColumn("_off", F.coalesce(F.sum("_n").over(w_before), F.lit(0)).cast("long"))
-
-    def shifted(s: str) -> Column:
-        return F.when(F.col(s).isNotNull(), F.struct((F.col("_off") + F.col(f"{s}.i")).alias("i"), F.col(f"{s}.v").alias("v")))
-
-    summary = summary.withColumns({f"_glast_{c}": shifted(f"_blast_{c}") for c in cols}
-                                  | {f"_gfirst_{c}": shifted(f"_bfirst_{c}") for c in cols})
-    summary = summary.select(
-        *part, "_off",
-        *[F.last(f"_glast_{c}", ignorenulls=True).over(w_before).alias(f"_cprev_{c}") for c in cols],
-        *[F.last(f"_gfirst_{c}", ignorenulls=True).over(w_after).alias(f"_cnext_{c}") for c in cols],
-    )
-
-    y = x.join(summary, on=part, how="inner")
-    pos = F.col("_off") + F.col("_rn")
+    if blocked:
+        summary = x.where(F.col(key).isNotNull()).groupBy(*part).agg(
+            F.count(F.lit(1)).alias("_n"),
+            *[F.max(known[c]).alias(f"_blast_{c}") for c in cols],
+            *[F.min(known[c]).alias(f"_bfirst_{c}") for c in cols],
+        )
+        w_before = Window.partitionBy(key).orderBy(F.col("_blk").asc()).rowsBetween(_UNBOUNDED, -1)
+        w_after = Window.partitionBy(key).orderBy(F.col("_blk").desc()).rowsBetween(_UNBOUNDED, -1)
+        summary = summary.withColumn("_off", F.coalesce(F.sum("_n").over(w_before), F.lit(0)).cast("long"))
+
+        def shifted(s: str) -> Column:
+            return F.when(F.col(s).isNotNull(),
+                          F.struct((F.col("_off") + F.col(f"{s}.i")).alias("i"), F.col(f"{s}.v").alias("v")))
+
+        summary = summary.withColumns({f"_glast_{c}": shifted(f"_blast_{c}") for c in cols}
+                                      | {f"_gfirst_{c}": shifted(f"_bfirst_{c}") for c in cols})
+        summary = summary.select(
+            *part, "_off",
+            *[F.last(f"_glast_{c}", ignorenulls=True).over(w_before).alias(f"_cprev_{c}") for c in cols],
+            *[F.last(f"_gfirst_{c}", ignorenulls=True).over(w_after).alias(f"_cnext_{c}") for c in cols],
+        )
+        y = x.join(summary, on=part, how="left")
+        offset = F.coalesce(F.col("_off"), F.lit(0))
+    else:
+        y = x
+        offset = F.lit(0)
+
+    pos = offset + F.col("_rn")
     filled = {}
     for c in cols:
-        prev = F.coalesce(
-            F.when(F.col(f"_prev_{c}").isNotNull(), F.struct((F.col("_off") + F.col(f"_prev_{c}.i")).alias("i"), F.col(f"_prev_{c}.v").alias("v"))),
-            F.col(f"_cprev_{c}"))
-        nxt = F.coalesce(
-            F.when(F.col(f"_next_{c}").isNotNull(), F.struct((F.col("_off") + F.col(f"_next_{c}.i")).alias("i"), F.col(f"_next_{c}.v").alias("v"))),
-            F.col(f"_cnext_{c}"))
+        def in_block(s: str) -> Column:
+            return F.when(F.col(s).isNotNull(), F.struct((offset + F.col(f"{s}.i")).alias("i"), F.col(f"{s}.v").alias("v")))
+
+        prev = in_block(f"_prev_{c}") if not blocked else F.coalesce(in_block(f"_prev_{c}"), F.col(f"_cprev_{c}"))
+        nxt = in_block(f"_next_{c}") if not blocked else F.coalesce(in_block(f"_next_{c}"), F.col(f"_cnext_{c}"))
         y = y.withColumns({f"_p_{c}": prev, f"_q_{c}": nxt})
         p, q = F.col(f"_p_{c}"), F.col(f"_q_{c}")
         between = p["v"] + (q["v"] - p["v"]) * (pos - p["i"]) / (q["i"] - p["i"])
-        expr = (F.when(F.col(c).isNotNull(), F.col(c))
+        expr = (F.when(F.col(c).isNotNull() | F.col(key).isNull(), F.col(c))
                 .when(p.isNotNull() & q.isNotNull(), between)
                 .when(p.isNotNull(), p["v"]))
         if direction == "both":
             expr = expr.when(q.isNotNull(), q["v"])
         filled[c] = expr
-    y = y.withColumns(filled).select(*original)
-    return y.unionByName(passthrough)
+    return y.withColumns(filled).select(*original)
 
 
-def fill_by_median(df: DataFrame, cols: list[str], district: str = "district", unit: str = "unit") -> DataFrame:
+def fill_by_median(df: DataFrame, cols: list[str], district: str = "district", unit: str = "unit",
+                   materialize_stats: bool = True) -> DataFrame:
     """Fill nulls with the (district, unit) median, then the district median, then the overall one.
 
     Each level sees the values filled by the level before.  Instead of
@@ -108,13 +112,22 @@ def fill_by_median(df: DataFrame, cols: list[str], district: str = "district", u
     joined only once, at the end, to three small median tables.  Exact
     percentiles aggregate partially as value->count maps, so a hot group
     costs memory by distinct values, not rows.
+
+    The unit and district median tables (one row per unit or district) feed
+    several later steps; with ``materialize_stats`` they are written once to
+    the shared folder instead of being recomputed by each of them.
     """
+    from civicgrid.session import materialize
+
+    def keep(stats: DataFrame, label: str) -> DataFrame:
+        return materialize(stats, label) if materialize_stats else stats
+
     keyed = F.col(district).isNotNull() & F.col(unit).isNotNull()
 
-    unit_stats = df.where(keyed).groupBy(district, unit).agg(
+    unit_stats = keep(df.where(keyed).groupBy(district, unit).agg(
         *[F.median(c).alias(f"_u_{c}") for c in cols],
         *[F.count_if(F.col(c).isNull()).alias(f"_un_{c}") for c in cols],
-    )
+    ), "unit_medians")
 
     # District level: original values of the district's rows, plus each unit median once per null it filled.
     originals_d = df.where(F.col(district).isNotNull()).select(
@@ -129,10 +142,10 @@ def fill_by_median(df: DataFrame, cols: list[str], district: str = "district", u
         *[F.col(f"_un_{c}").cast("long").alias(f"_w_{c}") for c in cols],
         *[F.when(F.col(f"_u_{c}").isNotNull(), -F.col(f"_un_{c}")).otherwise(0).cast("long").alias(f"_left_{c}") for c in cols],
     )
-    district_stats = originals_d.unionByName(unit_fills).groupBy(district).agg(
+    district_stats = keep(originals_d.unionByName(unit_fills).groupBy(district).agg(
         *[F.percentile(F.col(f"_v_{c}"), F.lit(0.5), F.col(f"_w_{c}")).alias(f"_d_{c}") for c in cols],
         *[F.sum(f"_left_{c}").alias(f"_dn_{c}") for c in cols],
-    )
+    ), "district_medians")
 
     # Overall level: every original value, unit fills, and district fills of the nulls units left.
     originals_g = df.select(*[F.col(c).alias(f"_v_{c}") for c in cols],

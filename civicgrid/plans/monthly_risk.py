@@ -19,7 +19,7 @@ from civicgrid.functions import scoring as fs
 from civicgrid.functions.time import parse_sensor_time
 from civicgrid.operators import panel as P
 from civicgrid.operators import regions, scoring, stats
-from civicgrid.session import ensure_checkpoint_dir, job_dir
+from civicgrid.session import job_dir, materialize
 from civicgrid.sources.tables import read_table
 from civicgrid.sources.versioned import VersionedTable
 
@@ -88,16 +88,16 @@ class PanelInputs:
                      ("risk_readings", "unit_registry", "air_history", "disease_report", "population_report")))
 
     def exposed(self) -> DataFrame:
-        """The carried, exposed rollup, checkpointed once.
+        """The carried, exposed rollup, materialised once.
 
         Scaling bounds, quintile cuts, the scored rows and the imputation all
-        read this panel; checkpointing it to the shared folder runs the one
-        large aggregation over the readings a single time and cuts the
-        lineage, so a lost executor recomputes nothing before it.
+        read this panel; writing it to the shared folder runs the one large
+        aggregation over the readings a single time and cuts the lineage, so
+        a lost executor recomputes nothing before it.  The panel has one row
+        per unit and month, whatever the number of readings.
         """
         if self._exposed is None:
-            ensure_checkpoint_dir(self.readings.sparkSession)
-            self._exposed = exposed_rollup(self, carry=True).checkpoint(eager=True)
+            self._exposed = materialize(exposed_rollup(self, carry=True), "unit_month_panel")
         return self._exposed
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from civicgrid import rules
 from civicgrid.functions.time import calendar_columns
 from civicgrid.operators import cleaning, impute, stats
-from civicgrid.session import job_dir
+from civicgrid.session import job_dir, materialize
 from civicgrid.sources import sensor
 from civicgrid.sources.tables import read_table
 from civicgrid.sources.versioned import VersionedTable
@@ -47,7 +47,7 @@ def interpolate_sensor_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_sensor_by_median(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = list(rules.SENSOR_MEAN_MEASURES)
-    readings = _readings(spark, data_dir).select("record_no", "district", "unit", *cols)
+    readings = materialize(_readings(spark, data_dir).select("record_no", "district", "unit", *cols), "median_input")
     return impute.fill_by_median(readings, cols)
 
 
@@ -130,7 +130,9 @@ def clean_sensor_rows(readings: DataFrame, sparse_threshold: float = rules.SPARS
 
     Sparse measures are dropped, out-of-range values nulled, mean measures
     interpolated per sensor and median-filled per unit/district/city; then
-    rows lacking time or region are dropped and calendar fields added.
+    rows lacking time or region are dropped and calendar fields added.  The
+    interpolated table is materialised once: the median levels read it
+    several times.
     """
     kept_ids = ("record_no", "serial", "ts", "zone_type", "district", "unit")
     dense = cleaning.drop_sparse_columns(readings, sparse_threshold, keep=kept_ids)
@@ -138,7 +140,7 @@ def clean_sensor_rows(readings: DataFrame, sparse_threshold: float = rules.SPARS
     means = [c for c in rules.SENSOR_MEAN_MEASURES if c in ranged.columns]
     interpolated = impute.interpolate_linear(ranged, "serial", ["ts", "record_no"], means,
                                              direction="both", block=impute.time_blocks("ts", hours=24))
-    filled = impute.fill_by_median(interpolated, means)
+    filled = impute.fill_by_median(materialize(interpolated, "interpolated_readings"), means)
     keyed = _keyed(filled)
     return keyed.withColumns(calendar_columns("ts"))
 
@@ -153,16 +155,19 @@ def feature_views(clean: DataFrame) -> dict[str, DataFrame]:
 
 
 def clean_sensor_log(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Whole cleaning job: profile, clean, write the clean table and five feature views.
+    """Whole cleaning job: typed readings, clean table and five feature views, all written.
 
-    The clean table is written once and the views are projections of the
-    written copy, so the cleaning runs a single time.  Returns the profile of
-    the clean table next to the raw one: one row per raw column.
+    The typed readings are written first (that is the ingest job), so the
+    cleaning steps, the sparse-column profile and the later profile read a
+    compact Parquet copy instead of re-deduplicating the raw log.  The views
+    are projections of the written clean table.  Returns the null ratio of
+    every raw column before and after cleaning (null after means dropped).
     """
     root = out_root or job_dir(spark, "sensor_clean")
     raw = read_table(spark, data_dir, "sensor_log")
-    clean = clean_sensor_rows(sensor.sensor_readings(raw))
-    clean_path = VersionedTable(spark, f"{root}/clean").write(clean)
+    readings_path, _ = sensor.write_sensor_readings(raw, f"{root}/readings", f"{root}/quarantine")
+    readings = spark.read.parquet(readings_path)
+    clean_path = VersionedTable(spark, f"{root}/clean").write(clean_sensor_rows(readings))
     written = spark.read.parquet(clean_path)
     for name, view in feature_views(written).items():
         VersionedTable(spark, f"{root}/views/{name}").write(view)

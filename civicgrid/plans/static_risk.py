@@ -139,7 +139,7 @@ def stratified_grade_split(spark: SparkSession, data_dir: str) -> DataFrame:
 class GradeForest:
     """Train (or reuse) the static grade forest for one data folder.
 
-    The split is materialised by a checkpoint so training and evaluation see
+    The split is materialised once so training and evaluation see
     the same rows without recomputing the feature job; the fitted model is
     saved under the run folder.
     """
@@ -147,11 +147,10 @@ class GradeForest:
     def __init__(self, spark: SparkSession, data_dir: str, out_root: str | None = None,
                  params: rules.ForestParams = rules.ForestParams()):
         from civicgrid.operators import ml
-        from civicgrid.session import ensure_checkpoint_dir, job_dir
-        ensure_checkpoint_dir(spark)
+        from civicgrid.session import job_dir, materialize
         self.params = params
         grades = static_risk_grades(spark, data_dir)
-        self.rows = ml.stratified_split(grades, "grade", ["district", "unit"], params).checkpoint(eager=True)
+        self.rows = materialize(ml.stratified_split(grades, "grade", ["district", "unit"], params), "grade_split")
         self.model = ml.train_forest(self.rows.where(F.col("split") == "train"), SCALED_FEATURES, "grade", params)
         self.model_path = f"{out_root or job_dir(spark, 'static_grade_forest')}/model"
         self.model.write().save(self.model_path)

@@ -65,3 +65,17 @@ def local_fs_path(path: str) -> str:
 def makedirs(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_fs_path(path), exist_ok=True)
+
+
+def materialize(df, label: str):
+    """Write ``df`` once to a fresh folder below the shared folder and read it back.
+
+    Cuts the lineage like ``checkpoint()``, but computes the plan a single
+    time (a reliable checkpoint of an unpersisted plan runs it twice: once to
+    count, once to save).  Used for small intermediate tables that several
+    later steps read, such as the unit x month panel.
+    """
+    spark = df.sparkSession
+    path = f"{job_dir(spark, 'stage')}/{label}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 from civicgrid import rules
@@ -18,11 +19,13 @@ READING_COLUMNS = (
 def parse_sensor_rows(raw: DataFrame) -> DataFrame:
     """One row per record_no with ``ts`` parsed, names trimmed and NaN as null.
 
-    Rows sharing a record_no are copies of one delivery, so any one of them
-    stands for it; the de-duplication is a partial aggregation and tolerates
-    a hot record_no.
+    Rows sharing a record_no are whole copies of one delivery, so dropping
+    exact repeats leaves one row per record_no.  ``distinct`` runs as a hash
+    aggregation with map-side combining over all columns (a keyed
+    ``dropDuplicates`` keeps string columns in a sort-based aggregate), and
+    it spreads rows by their full content, so no record_no can be hot.
     """
-    deduped = raw.dropDuplicates(["record_no"])
+    deduped = raw.distinct()
     return deduped.select(
         "record_no", "serial",
         parse_sensor_time("ts_text").alias("ts"),
@@ -49,8 +52,20 @@ def sensor_quarantine(raw: DataFrame) -> DataFrame:
 
 
 def write_sensor_readings(raw: DataFrame, readings_root: str, quarantine_root: str) -> tuple[str, str]:
-    """Write the typed table and its quarantine as new versions; a rerun replaces both."""
+    """Write the typed table and its quarantine as new versions; a rerun replaces both.
+
+    The de-duplicated, parsed rows are computed once and kept (memory, then
+    disk) for the two writes; lost blocks are recomputed from the scan.
+    """
     spark = raw.sparkSession
-    readings_path = VersionedTable(spark, readings_root).write(sensor_readings(raw))
-    quarantine_path = VersionedTable(spark, quarantine_root).write(sensor_quarantine(raw))
+    parsed = parse_sensor_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        usable = parsed.where(F.col("ts").isNotNull()).select(*READING_COLUMNS)
+        readings_path = VersionedTable(spark, readings_root).write(usable)
+        unusable = (parsed.where(F.col("ts").isNull())
+                    .select("record_no", "serial", "ts_text", "collected_at",
+                            F.lit("unusable measuring time").alias("reason")))
+        quarantine_path = VersionedTable(spark, quarantine_root).write(unusable)
+    finally:
+        parsed.unpersist()
     return readings_path, quarantine_path
