@@ -13,8 +13,9 @@ from civicgrid.sources.tables import read_table
 from civicgrid.sources.versioned import VersionedTable
 
 
-def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sensor.sensor_readings(read_table(spark, data_dir, "sensor_log"))
+def _readings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Typed readings with only ``columns`` (all when none are named) scanned and kept."""
+    return sensor.sensor_readings(read_table(spark, data_dir, "sensor_log"), tuple(columns) if columns else None)
 
 
 def ingest_sensor_log(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -35,19 +36,19 @@ def sparse_sensor_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_out_of_range_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = list(rules.SENSOR_VALID_RANGES)
-    return cleaning.null_out_of_range(_readings(spark, data_dir).select("record_no", *cols))
+    return cleaning.null_out_of_range(_readings(spark, data_dir, "record_no", *cols))
 
 
 def interpolate_sensor_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = list(rules.SENSOR_MEAN_MEASURES)
-    readings = _readings(spark, data_dir).select("record_no", "serial", "ts", *cols)
+    readings = _readings(spark, data_dir, "record_no", "serial", "ts", *cols)
     return impute.interpolate_linear(readings, "serial", ["ts", "record_no"], cols,
                                      direction="both", block=impute.time_blocks("ts", hours=24))
 
 
 def fill_sensor_by_median(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = list(rules.SENSOR_MEAN_MEASURES)
-    readings = materialize(_readings(spark, data_dir).select("record_no", "district", "unit", *cols), "median_input")
+    readings = materialize(_readings(spark, data_dir, "record_no", "district", "unit", *cols), "median_input")
     return impute.fill_by_median(readings, cols)
 
 
@@ -56,12 +57,13 @@ def _keyed(readings: DataFrame) -> DataFrame:
 
 
 def sensor_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    keyed = _keyed(_readings(spark, data_dir))
+    keyed = _keyed(_readings(spark, data_dir, "record_no", "ts", "zone_type", "district", "unit"))
     return keyed.select("record_no", "ts", *[c.alias(n) for n, c in calendar_columns("ts").items()])
 
 
 def sensor_stress_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    keyed = _keyed(_readings(spark, data_dir))
+    keyed = _keyed(_readings(spark, data_dir, "record_no", "serial", "ts", "zone_type", "district", "unit",
+                             "noise_mean", "noise_max", "noise_min", "vibration_x", "vibration_y", "vibration_z"))
     cal = calendar_columns("ts")
     return keyed.select("record_no", "serial", "ts", "district", "unit",
                         cal["hour"].alias("hour"), cal["weekday"].alias("weekday"),
@@ -69,14 +71,14 @@ def sensor_stress_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_sensor_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    readings = _readings(spark, data_dir).where(F.col("district").isNotNull())
+    readings = _readings(spark, data_dir, "record_no", "district", "temp_mean").where(F.col("district").isNotNull())
     temp = readings.select("district", cleaning.in_range("temp_mean", rules.SENSOR_VALID_RANGES["temp_mean"]).alias("t"))
     return stats.describe(temp, ["district"], "t")
 
 
 def approx_district_noise_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Median and 90th percentile of mean noise per district and month, by mergeable sketches."""
-    readings = _readings(spark, data_dir).where(F.col("district").isNotNull())
+    readings = _readings(spark, data_dir, "record_no", "district", "ts", "noise_mean").where(F.col("district").isNotNull())
     noise = readings.select("district", F.year("ts").alias("year"), F.month("ts").alias("month"),
                             cleaning.in_range("noise_mean", rules.SENSOR_VALID_RANGES["noise_mean"]).alias("v"))
     q = (noise.where(F.col("v").isNotNull()).groupBy("district", "year", "month")
@@ -86,7 +88,8 @@ def approx_district_noise_quantiles(spark: SparkSession, data_dir: str, accuracy
 
 def approx_distinct_sensors(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Distinct sensors per district and month by HyperLogLog++ (mergeable, fixed memory per group)."""
-    readings = _readings(spark, data_dir).where(F.col("serial").isNotNull() & F.col("district").isNotNull())
+    readings = _readings(spark, data_dir, "record_no", "serial", "district", "ts").where(
+        F.col("serial").isNotNull() & F.col("district").isNotNull())
     return (readings.groupBy("district", F.year("ts").alias("year"), F.month("ts").alias("month"))
             .agg(F.approx_count_distinct("serial", rsd).alias("sensors"), F.count(F.lit(1)).alias("readings")))
 
@@ -97,7 +100,7 @@ def sensor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     Counted per (district, month, serial) first, so the busiest-sensor share
     needs no per-serial list in one task.
     """
-    readings = _readings(spark, data_dir).select(
+    readings = _readings(spark, data_dir, "record_no", "district", "ts", "serial", "unit").select(
         "district", F.year("ts").alias("year"), F.month("ts").alias("month"), "serial", "unit")
     keys = ["district", "year", "month"]
     per_serial = readings.groupBy(*keys, "serial").agg(F.count(F.lit(1)).alias("_n"))
