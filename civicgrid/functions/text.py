@@ -68,3 +68,16 @@ def widen_code(code: Column | str) -> Column:
 
 def code_prefix(code: Column | str, width: int = 5) -> Column:
     return F.substring(_col(code).cast("string"), 1, width)
+
+
+def normalize_name(c: Column | str, replacements: list[tuple[str, str]] = ()) -> Column:
+    """Space between a non-digit and a following digit, then ordered substring replacements.
+
+    For romanised names from feeds that write ``Dapsipri1(il)-dong`` where a
+    dictionary writes ``Dapsipri 1(il)-dong``; ``replacements`` are applied
+    in the given order (caller-supplied, such as spelling fixes).
+    """
+    out = F.regexp_replace(_col(c), r"(\D)(\d)", "$1 $2")
+    for old, new in replacements:
+        out = F.replace(out, F.lit(old), F.lit(new))
+    return out

@@ -127,3 +127,10 @@ def test_calendar_and_season(spark):
 def test_seasonal_ceiling(spark):
     months = spark.createDataFrame([(1,), (7,), (4,)], "m int")
     assert [r[0] for r in months.select(fs.seasonal_ceiling("m")).collect()] == [30.0, 40.0, 35.0]
+
+
+def test_normalize_name(spark):
+    from civicgrid.functions.text import normalize_name
+    expr = normalize_name("v", [("Sin-gil", "Singil"), ("Singil 1", "Singil1")])
+    assert one(spark, expr, "Sin-gil1(il)-dong") == "Singil1(il)-dong"
+    assert one(spark, normalize_name("v"), "Chang5-dong") == "Chang 5-dong"
