@@ -54,7 +54,9 @@ def interpolate_linear(df: DataFrame, key: str, order_by: list[str], cols: list[
     x = x.withColumns({f"_next_{c}": F.last(known[c], ignorenulls=True).over(w_bwd) for c in cols})
 
     if blocked:
-        summary = x.where(F.col(key).isNotNull()).groupBy(*part).agg(
+        # One row per (key, block): its size and its last and first known values.
+        # Summaries of null-key rows are never joined back.
+        summary = x.groupBy(*part).agg(
             F.count(F.lit(1)).alias("_n"),
             *[F.max(known[c]).alias(f"_blast_{c}") for c in cols],
             *[F.min(known[c]).alias(f"_bfirst_{c}") for c in cols],
