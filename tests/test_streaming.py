@@ -132,3 +132,15 @@ def test_incremental_table_matches_rollup_after_each_file(spark, sf001, scratch)
         seen = readings.where(F.col("source_file").isin(*files[: i + 1]))
         full = monthly_risk.unit_month_rollup(seen, registry).select(*incremental.RESULT_SCHEMA.fieldNames())
         assert compare(job.read(), full.toPandas()) == []
+
+
+def test_sensor_monthly_with_bounded_dedup_state(spark, sf001, scratch):
+    # feed ordered by arrival time, as a live feed would be; copies arrive next to each other
+    raw = read_table(spark, sf001, "sensor_log").orderBy("collected_at", "record_no")
+    folder = f"{scratch}/in"
+    raw.coalesce(1).write.parquet(folder)
+    out, ck = f"{scratch}/result", f"{scratch}/ck"
+    jobs.run_sensor_monthly(spark, folder, out, ck, dedup_watermark="2 days").awaitTermination()
+    got = VersionedTable(spark, out).read()
+    expected = jobs.sensor_monthly_updates(read_table(spark, sf001, "sensor_log"))
+    assert compare(got, expected.toPandas()) == []
