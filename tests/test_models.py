@@ -123,3 +123,13 @@ def test_approx_noise_quantiles_within_rank_error(spark, sf001):
         for q, v in ((0.5, r.p50), (0.9, r.p90)):
             positions = [i + 1 for i, x in enumerate(vals) if x == v]
             assert positions and min(abs(p - math.ceil(q * n)) for p in positions) <= 0.01 * n + 1e-9
+
+
+def test_split_units_copies_rows_per_successor(spark):
+    from civicgrid.operators.panel import split_units
+    panel = spark.createDataFrame([(1, "old", 2025, 1, 10.0), (2, "keep", 2025, 1, 20.0)],
+                                  "unit_code long, unit string, year int, month int, temp_avg double")
+    successors = spark.createDataFrame([(1, 11, "new-a"), (1, 12, "new-b")],
+                                       "retired_code long, successor_code long, successor_unit string")
+    got = sorted(tuple(r) for r in split_units(panel, successors).collect())
+    assert got == [(2, "keep", 2025, 1, 20.0), (11, "new-a", 2025, 1, 10.0), (12, "new-b", 2025, 1, 10.0)]
