@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from civicgrid import rules
 from civicgrid.operators import facilities as fac
-from civicgrid.operators import scoring, stats
+from civicgrid.operators import ml, scoring, stats
 from civicgrid.operators.cleaning import keep_first
 from civicgrid.sources import air as air_src
 from civicgrid.sources import registry as reg_src
+from civicgrid.session import job_dir, materialize
 from civicgrid.sources.tables import read_table
+from civicgrid.sources.versioned import VersionedTable
 
 FEATURES = ["pm25", "pm10", "patients", "hospitals", "smoke_free_zones", "park_area"]
 SCALED_FEATURES = [f"{f}_scaled" for f in FEATURES]
@@ -119,8 +121,6 @@ def parse_region_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_air_history(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Write typed station-hour rows and the quarantine of invalid stamps; return the typed rows."""
-    from civicgrid.session import job_dir
-    from civicgrid.sources.versioned import VersionedTable
     root = out_root or job_dir(spark, "air_history")
     air = read_table(spark, data_dir, "air_history")
     path = VersionedTable(spark, f"{root}/rows").write(air_src.typed_air_history(air))
@@ -131,7 +131,6 @@ def ingest_air_history(spark: SparkSession, data_dir: str, out_root: str | None
 # ---------------------------------------------------------------- grade forest
 
 def stratified_grade_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    from civicgrid.operators import ml
     grades = static_risk_grades(spark, data_dir)
     return ml.stratified_split(grades, "grade", ["district", "unit"]).select("district", "unit", "grade", "split")
 
@@ -146,8 +145,6 @@ class GradeForest:
 
     def __init__(self, spark: SparkSession, data_dir: str, out_root: str | None = None,
                  params: rules.ForestParams = rules.ForestParams()):
-        from civicgrid.operators import ml
-        from civicgrid.session import job_dir, materialize
         self.params = params
         grades = static_risk_grades(spark, data_dir)
         self.rows = materialize(ml.stratified_split(grades, "grade", ["district", "unit"], params), "grade_split")
@@ -156,12 +153,10 @@ class GradeForest:
         self.model.write().save(self.model_path)
 
     def test_predictions(self) -> DataFrame:
-        from civicgrid.operators import ml
         test = self.rows.where(F.col("split") == "test")
         return ml.predict(self.model, test).select("district", "unit", "grade", "prediction")
 
     def all_predictions(self) -> DataFrame:
-        from civicgrid.operators import ml
         return ml.predict(self.model, self.rows).select("district", "unit", "grade", "prediction")
 
 
@@ -170,12 +165,10 @@ def train_static_grade_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grade_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    from civicgrid.operators import ml
     return ml.classification_report(GradeForest(spark, data_dir).test_predictions())
 
 
 def static_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    from civicgrid.operators import ml
     forest = GradeForest(spark, data_dir)
     imp = ml.feature_importances(forest.model, SCALED_FEATURES)
     return imp.withColumn("feature", F.regexp_replace("feature", "_scaled$", ""))

@@ -9,7 +9,6 @@ and a machine-local folder would lose their output with them.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -50,23 +49,6 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{_ROOT}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-def join_path(*parts: str) -> str:
-    return "/".join(p.rstrip("/") for p in parts)
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def local_fs_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def makedirs(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_fs_path(path), exist_ok=True)
-
-
 def materialize(df, label: str):
     """Write ``df`` once to a fresh folder below the shared folder and read it back.
 
