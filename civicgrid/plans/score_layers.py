@@ -14,7 +14,8 @@ from civicgrid.session import job_dir
 from civicgrid.sources.tables import read_table
 from civicgrid.sources.versioned import VersionedTable
 
-TABLE_SCHEMA = schemas.SCORE_TABLE.add("record_no", "long")
+# Stored rows carry the record number they came from, so later deliveries can be compared with them.
+TABLE_SCHEMA = StructType([*schemas.SCORE_TABLE.fields, StructField("record_no", LongType())])
 NAMES_SCHEMA = StructType([StructField("unit_code", LongType()), StructField("name_record", LongType()),
                            StructField("health_unit", StringType()), StructField("health_district", StringType())])
 BATCHES_SCHEMA = StructType([StructField("batch_id", LongType())])
