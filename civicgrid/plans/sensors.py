@@ -178,3 +178,23 @@ def clean_sensor_log(spark: SparkSession, data_dir: str, out_root: str | None =
     after = cleaning.null_profile(written).select("column_name", F.col("null_ratio").alias("clean_null_ratio"))
     return (before.join(after, on="column_name", how="left")
             .withColumn("dropped", F.col("clean_null_ratio").isNull()))
+
+
+def sensor_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late readings arrive, per district and month of measurement.
+
+    readings, late_readings (arrived more than 24 hours after measuring),
+    late_share, and the exact median delay in minutes.  Delays are counted
+    in microseconds between the zone-less times, so no time zone enters.
+    """
+    readings = _readings(spark, data_dir, "record_no", "district", "ts", "collected_at").where(
+        F.col("district").isNotNull())
+    delay = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("collected_at"))
+    late = F.col("collected_at") > F.timestamp_add("HOUR", F.lit(24), F.col("ts"))
+    out = readings.groupBy("district", F.year("ts").alias("year"), F.month("ts").alias("month")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(late).alias("late_readings"),
+        F.median(delay).alias("_median_us"))
+    return out.select("district", "year", "month", "readings", "late_readings",
+                      (F.col("late_readings") / F.col("readings")).alias("late_share"),
+                      (F.col("_median_us") / F.lit(60_000_000.0)).alias("median_delay_minutes"))
