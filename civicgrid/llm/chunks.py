@@ -46,6 +46,14 @@ def part_count(chunks: int) -> int:
     return max(1, ceil(chunks / 4))
 
 
+def drawn(rows: int, total: int, *key: str) -> Column:
+    """Holds for about ``rows`` of ``total`` rows, chosen by a hash of ``key``.
+
+    A filter keeps the rest on the executors; a sorted limit would send so many rows from every partition.
+    """
+    return F.pmod(F.xxhash64(*key), F.lit(1 << 40)) <= F.lit(int((1 << 40) * min(1.0, rows / max(total, 1))))
+
+
 def pack(strings: list[bytes]) -> bytes:
     """Byte strings as one compressed value."""
     lengths = np.fromiter(map(len, strings), "<u4", len(strings)).view(np.uint8).reshape(-1, 4)

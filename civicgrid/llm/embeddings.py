@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from civicgrid.llm.chunks import drawn
 from civicgrid.llm.links import connected_components, merge_labels
 from civicgrid.session import materialize
 
@@ -79,8 +80,8 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
         F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
     count, width = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
     tiles = max(1, ceil(count / TILE))
-    sample = distinct.orderBy(F.xxhash64("node"), "node").limit(SAMPLE).select("embedding").toPandas()["embedding"]
-    axes = principal_axes(_units(sample, width)) if count else np.eye(1)
+    sample = distinct.where(drawn(SAMPLE, count, "node")).select("embedding").toPandas()["embedding"]
+    axes = principal_axes(_units(sample, width)) if len(sample) else np.eye(width or 1)
 
     def gather(group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"tile": group["tile"].iloc[:1], "nodes": [group["node"].to_numpy(np.int64).tobytes()],

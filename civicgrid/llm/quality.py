@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from civicgrid.llm.chunks import drawn
 from civicgrid.session import materialize
 
 FEATURES = ["log_words", "word_length", "distinct_words", "top_word", "same_neighbours", "upper", "digits", "signs",
@@ -154,15 +155,15 @@ def train(x: np.ndarray, y: np.ndarray, rounds: int = 40, rate: float = 0.3, bin
 def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 40_000) -> DataFrame:
     """``(doc_id, score, predicted)``: how likely each whole text is of quality 1.
 
-    The model learns from at most ``sample`` rows of ``labels(doc_id,
+    The model learns from about ``sample`` rows of ``labels(doc_id,
     quality)``, chosen by a hash of their id; null ids and labels other than 0
     and 1 are left out.  Without both labels every score is the share of 1.
     Empty and null texts are scored like any other, by their zero features.
     """
     features = materialize(with_features(docs), "features")
     known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    rows = (features.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-            .select("features", "quality").toPandas())
+    chosen = known.where(drawn(sample, known.count(), "doc_id"))
+    rows = features.join(chosen, "doc_id").select("doc_id", "features", "quality").toPandas().sort_values("doc_id")
     x = np.array(rows["features"].tolist(), float).reshape(len(rows), len(FEATURES))
     model = train(x, rows["quality"].to_numpy(float))
 
