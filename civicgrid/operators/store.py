@@ -123,9 +123,13 @@ def batch_rows(scores: DataFrame, annual: DataFrame | None = None) -> DataFrame:
 
 
 def merge(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert: a key takes the update unless the table holds a later record; other rows stay."""
-    both = current.select(*COLUMNS, VERSION).unionByName(updates.select(*COLUMNS, VERSION))
-    return latest_per_key(both)
+    """Upsert: a key takes the update unless the table holds a later record; other rows stay.
+
+    Of equal record numbers the update wins, so a corrected annual table replaces the stored one.
+    """
+    stored = current.select(*COLUMNS, VERSION, F.lit(0).alias("_incoming"))
+    both = stored.unionByName(updates.select(*COLUMNS, VERSION, F.lit(1).alias("_incoming")))
+    return keep_last(both, KEY, [VERSION, "_incoming"]).drop("_incoming")
 
 
 def rename_expenses(table: DataFrame, names: DataFrame) -> DataFrame:

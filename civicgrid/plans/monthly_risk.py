@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from civicgrid import rules
 from civicgrid.functions import scoring as fs
+from civicgrid.functions.time import season
 from civicgrid.operators import panel as P
 from civicgrid.operators import regions, scoring, stats
 from civicgrid.session import job_dir, materialize
@@ -44,8 +45,16 @@ def reading_heat_index(spark: SparkSession, data_dir: str) -> DataFrame:
                     fs.heat_index("temp", "humidity").alias("heat_index"))
 
 
+def report_unparsable(readings: DataFrame) -> None:
+    """Write how many readings of each source file are left out because their time can't be read."""
+    counts = P.unparsable_readings(readings).groupBy("source_file").agg(F.count(F.lit(1)).alias("readings"))
+    materialize(counts, "unparsable_readings")
+
+
 def seasonal_temperature_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = P.with_reading_time(read_table(spark, data_dir, "risk_readings"))
+    readings = read_table(spark, data_dir, "risk_readings")
+    report_unparsable(readings)
+    r = P.with_reading_time(readings)
     kept = P.seasonal_filter(r)
     return kept.select("ts_text", "ts", "source_file", "district_en", "unit_en", "temp", "humidity", "noise")
 
@@ -106,6 +115,7 @@ def unit_month_rollup(readings: DataFrame, registry: DataFrame) -> DataFrame:
 
 def unit_month_risk_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     i = PanelInputs.load(spark, data_dir)
+    report_unparsable(i.readings)
     return unit_month_rollup(i.readings, i.registry)
 
 
@@ -241,7 +251,24 @@ def named(scores: DataFrame, registry: DataFrame) -> DataFrame:
     return scores.drop("district", "unit").join(P.unit_districts(registry), on="unit_code", how="left")
 
 
+def health_delivery(layer: DataFrame, batch_id: int = 1, first_record: int = 1 << 40) -> DataFrame:
+    """Health rows as a delivery that the score table can load.
+
+    Record numbers start at ``first_record``, so the delivery must be given one above those loaded before it.
+    """
+    return layer.select(
+        (F.monotonically_increasing_id() + first_record).alias("record_no"), F.lit(batch_id).cast("long").alias("batch_id"),
+        "layer", "unit_code", "unit", "district", "year", "month", F.col("score").cast("double").alias("score"), "grade")
+
+
 def panel_to_health_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the panel's health rows as a delivery for the score table and return them."""
+    delivery = materialize(health_delivery(health_layer(spark, data_dir)), "health_delivery")
+    return delivery.select("layer", "unit_code", "unit", "district", "year", "month",
+                           F.col("score").cast("int").alias("score"), "grade")
+
+
+def health_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = read_table(spark, data_dir, "unit_registry")
     safety = safety_rows(monthly_scores(spark, data_dir)).where(F.col("safety").isNotNull())
     return named(safety, registry).select(
@@ -361,6 +388,13 @@ def clone_unit_periods(spark: SparkSession, data_dir: str, year: int = 2026) ->
     return copies.select("unit_code", "unit", "year", "month", "readings", "temp_avg", "noise_avg")
 
 
+def split_retired_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly scores with each retired unit's rows copied to all of its successors."""
+    scores = named(monthly_scores(spark, data_dir), read_table(spark, data_dir, "unit_registry"))
+    split = P.split_units(scores, read_table(spark, data_dir, "unit_successors"))
+    return split.select("unit_code", "unit", "district", "year", "month", "score", "score_int", "grade")
+
+
 PANEL_COLUMNS = ["unit_code", "unit", "district", "year", "month", "season", "readings", "exposure",
                  "pm25", "pm10", "temp_avg", "humidity_avg", "heat_index_avg", "noise_avg",
                  "high_temp_rate", "low_temp_rate", "humidity_rate", "noise_rate",
@@ -371,7 +405,7 @@ PANEL_COLUMNS = ["unit_code", "unit", "district", "year", "month", "season", "re
 def risk_panel(i: PanelInputs) -> DataFrame:
     """Observed and imputed rows, observed winning, with safety and registry names."""
     observed = scored_panel(i).rows.withColumn("source", F.lit("observed"))
-    imputed = score_imputed(i).withColumn("source", F.lit("imputed"))
+    imputed = score_imputed(i).withColumns({"source": F.lit("imputed"), "season": season("month")})
     imputed = imputed.join(observed.select(*P.PANEL_KEY), on=P.PANEL_KEY, how="left_anti")
     observed = named(observed, i.registry)
     both = observed.unionByName(imputed, allowMissingColumns=True)
@@ -379,8 +413,15 @@ def risk_panel(i: PanelInputs) -> DataFrame:
     return both.select(*PANEL_COLUMNS)
 
 
-def monthly_risk_panel(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Whole monthly job: write the repaired, scored panel and return it."""
+def monthly_risk_panel(spark: SparkSession, data_dir: str, out_root: str | None = None,
+                       successors: DataFrame | None = None) -> DataFrame:
+    """Whole monthly job: write the scored panel and return it.
+
+    Given ``successors``, retired units are replaced by the units that took their place.
+    """
     root = out_root or job_dir(spark, "monthly_risk_panel")
-    path = VersionedTable(spark, f"{root}/panel").write(risk_panel(PanelInputs.load(spark, data_dir)))
+    panel = risk_panel(PanelInputs.load(spark, data_dir))
+    if successors is not None:
+        panel = P.split_units(panel, successors)
+    path = VersionedTable(spark, f"{root}/panel").write(panel)
     return spark.read.parquet(path)

@@ -50,7 +50,8 @@ def _load(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def static_unit_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return static_features(*_load(spark, data_dir))
+    """Write the feature table and return it."""
+    return materialize(static_features(*_load(spark, data_dir)), "static_unit_features")
 
 
 def risk_grades(features: DataFrame,
@@ -100,6 +101,8 @@ def valid_district_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_air_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items of all stored responses; the number of rejected responses is written beside them."""
+    materialize(rejected_air_payloads(spark, data_dir), "rejected_air_payloads")
     return air_src.payload_items(read_table(spark, data_dir, "air_payloads")).select(*air_src.ITEM_COLUMNS)
 
 
@@ -160,8 +163,19 @@ class GradeForest:
         return ml.predict(self.model, self.rows).select("district", "unit", "grade", "prediction")
 
 
-def train_static_grade_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return GradeForest(spark, data_dir).test_predictions()
+def importances(forest: GradeForest) -> DataFrame:
+    found = ml.feature_importances(forest.model, SCALED_FEATURES)
+    return found.withColumn("feature", F.regexp_replace("feature", "_scaled$", ""))
+
+
+def train_static_grade_forest(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Train and save the forest, with its test report and feature importances beside it."""
+    root = out_root or job_dir(spark, "static_grade_forest")
+    forest = GradeForest(spark, data_dir, root)
+    predictions = materialize(forest.test_predictions(), "test_predictions")
+    ml.classification_report(predictions).write.parquet(f"{root}/report")
+    importances(forest).write.parquet(f"{root}/importances")
+    return predictions
 
 
 def grade_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,9 +183,7 @@ def grade_classification_report(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def static_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    forest = GradeForest(spark, data_dir)
-    imp = ml.feature_importances(forest.model, SCALED_FEATURES)
-    return imp.withColumn("feature", F.regexp_replace("feature", "_scaled$", ""))
+    return importances(GradeForest(spark, data_dir))
 
 
 def predict_static_grades(spark: SparkSession, data_dir: str) -> DataFrame:

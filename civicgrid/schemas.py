@@ -69,6 +69,9 @@ SAFETY_ANNUAL = _struct(
     *[pair for y in range(2017, 2025) for pair in ((f"score_{y}", _D), (f"grade_{y}", _I))],
 )
 
+# Retired units and the units that took their place, one row per successor.
+UNIT_SUCCESSORS = _struct(("successor_code", _L), ("successor_unit", _S), ("retired_code", _L))
+
 # Rows of the score table, one per (layer, unit_code, year, month).
 SCORE_TABLE = _struct(
     ("layer", _S), ("unit_code", _L), ("unit", _S), ("district", _S),
@@ -88,4 +91,5 @@ TABLES: dict[str, StructType] = {
     "disease_report": DISEASE_REPORT,
     "population_report": POPULATION_REPORT,
     "safety_annual": SAFETY_ANNUAL,
+    "unit_successors": UNIT_SUCCESSORS,
 }

@@ -53,3 +53,19 @@ def test_imputed_rows_graded_after_rounding(spark, sf001):
         v = float(r.score_int)
         expected = 1 if v <= cuts.q20 else 2 if v <= cuts.q40 else 3 if v <= cuts.q60 else 4 if v <= cuts.q80 else 5
         assert r.grade == expected
+
+
+def test_panel_season_and_successors(spark, tiny):
+    successors = spark.read.parquet(f"{tiny}/unit_successors.parquet")
+    panel = monthly_risk.monthly_risk_panel(spark, tiny, successors=successors)
+    assert panel.where("season is null").count() == 0
+    assert panel.join(successors, panel["unit_code"] == successors["retired_code"], "left_semi").count() == 0
+    assert panel.groupBy("unit_code", "year", "month").count().where("count > 1").count() == 0
+
+
+def test_health_layer_is_a_delivery_the_score_table_loads(spark, tiny, scratch):
+    from civicgrid.plans.score_layers import ScoreStore
+    layer = monthly_risk.health_layer(spark, tiny)
+    store = ScoreStore(spark, f"{scratch}/scores")
+    store.load(monthly_risk.health_delivery(layer))
+    assert store.read().where("layer = 'health'").count() == layer.count() > 0

@@ -115,3 +115,12 @@ def test_expand_safety_rounds_half_to_even(spark):
     units = spark.createDataFrame([(1, "u", "가구"), (2, "w", "나구")], "unit_code long, unit string, district string")
     got = {(r.unit_code, r.year): (r.score, r.grade) for r in S.expand_to_units(S.safety_long_form(annual), units, (2017, 2018)).collect()}
     assert got == {(1, 2017): (26, 1), (1, 2018): (28, 3), (2, 2017): (0, 3), (2, 2018): (0, 3)}
+
+
+def test_a_corrected_row_with_the_same_record_number_wins(spark):
+    from civicgrid.operators import store
+    columns = "layer string, unit_code long, unit string, district string, year int, month int, score int, grade int"
+    rows = [[("safety", 1, "u", "d", 2020, 1, score, 3, 7)] for score in (90, 10)]
+    stored, corrected = (spark.createDataFrame(r, f"{columns}, {store.VERSION} long") for r in rows)
+    for parts in (1, 3):
+        assert [r.score for r in store.merge(stored.repartition(parts), corrected).collect()] == [10]

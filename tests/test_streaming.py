@@ -144,3 +144,23 @@ def test_sensor_monthly_with_bounded_dedup_state(spark, sf001, scratch):
     got = VersionedTable(spark, out).read()
     expected = jobs.sensor_monthly_updates(read_table(spark, sf001, "sensor_log"))
     assert compare(got, expected.toPandas()) == []
+
+
+def test_streams_read_tables_stored_as_folders(spark, tiny, scratch):
+    from civicgrid.streaming import jobs
+    for name in ("air_history", "layer_scores", "air_payloads", "sensor_log"):
+        spark.read.parquet(f"{tiny}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    spark.read.parquet(f"{tiny}/unit_registry.parquet").write.parquet(f"{scratch}/unit_registry.parquet")
+    for job, key in ((jobs.stream_air_monthly, "records"), (jobs.stream_score_upserts, "score"),
+                     (jobs.stream_air_payload_items, "payload_id"), (jobs.stream_sensor_monthly, "readings")):
+        one, parts = ((t.count(), t.agg({key: "sum"}).first()[0]) for t in (job(spark, tiny), job(spark, scratch)))
+        assert one == parts and one[0] > 0, job.__name__
+
+
+def test_rows_without_a_full_key_are_replaced(spark, scratch):
+    from civicgrid.sources.versioned import VersionedTable
+    from civicgrid.streaming.sinks import upsert_by_key
+    table = VersionedTable(spark, f"{scratch}/table")
+    for value in (1, 2):
+        upsert_by_key(table, spark.createDataFrame([("a", None, value), ("b", 1, value)], "k string, m int, v int"), ["k", "m"])
+    assert sorted(r.v for r in table.read().collect()) == [2, 2]
