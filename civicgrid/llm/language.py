@@ -182,9 +182,13 @@ def training_words(labelled: DataFrame, docs_per_language: int = 600, words_per_
     Both bounds keep the sample at one size however many rows there are; rows
     are chosen by a hash of their id.
     """
-    counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    # One number for each language, which the network has an output for anyway; no text is shuffled.
+    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not counts:
+        return labelled.select("lang", F.lit(None).cast("binary").alias("word")).where("false")
+    rows = F.element_at(F.create_map([F.lit(x) for pair in counts.items() for x in pair]), F.col("lang"))
     share = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30)) / (1 << 30)
-    chosen = labelled.join(counts, "lang").where(share < docs_per_language / F.col("n")).select("lang", "text")
+    chosen = labelled.where(share < docs_per_language / rows).select("lang", "text")
 
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
