@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StructType
 
-from civicgrid.llm.chunks import CHUNK, by_hash, chunk_count, pack, part_count, unpack
+from civicgrid.llm.chunks import CHUNK, by_hash, chunk_count, drawn, pack, part_count, unpack
 from civicgrid.session import materialize
 
 #: Kinds of words; the last one is that of the end of a document, written as an empty word.
@@ -139,8 +139,9 @@ def train(sequences: DataFrame, sample: int = 6000, first_rounds: int = 15, roun
     size = 2 * SEGMENT
     segments = sequences.select("doc_id", "kinds", F.explode(F.sequence(
         F.lit(0), F.floor((F.octet_length("kinds") - 1) / size).cast("int"))).alias("at"))
-    few = segments.select(F.xxhash64("doc_id", "at").alias("order"), F.substring(
-        "kinds", F.col("at") * size + 1, F.lit(size)).alias("kinds")).orderBy("order", "kinds").limit(sample).toPandas()["kinds"]
+    total = sequences.agg(F.sum(F.floor((F.octet_length("kinds") - 1) / size) + 1)).first()[0] or 0
+    few = segments.where(drawn(sample, total, "doc_id", "at")).select("doc_id", "at", F.substring(
+        "kinds", F.col("at") * size + 1, F.lit(size)).alias("kinds")).toPandas().sort_values(["doc_id", "at"])["kinds"]
     few = [np.frombuffer(k, "<u2") for k in few]
     share = np.bincount(np.concatenate(few) if few else [], minlength=KINDS) + 0.1
     chain = Chain.drawn(share / share.sum())
