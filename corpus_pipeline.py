@@ -15,10 +15,10 @@ from civicgrid.session import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose language the network can tell: texts with letters, read with some confidence."""
+    """Keep documents that have a language; texts without any letter go."""
     ship(spark)
     found = language.with_language(docs, language.fit(docs.select("doc_id", "text", "lang")))
-    return found.where((found["lang_pred"] != language.UNKNOWN) & (found["score"] >= 0.3)).select(docs.columns)
+    return found.where(found["lang_pred"] != language.UNKNOWN).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
