@@ -47,12 +47,11 @@ def sparse_columns(df: DataFrame, threshold: float = rules.SPARSE_NULL_RATIO) ->
     return null_profile(df).where(F.col("null_ratio") >= threshold).select("column_name", "null_ratio")
 
 
-def drop_sparse_columns(df: DataFrame, threshold: float = rules.SPARSE_NULL_RATIO,
+def drop_sparse_columns(df: DataFrame, profile: DataFrame, threshold: float = rules.SPARSE_NULL_RATIO,
                         keep: Iterable[str] = ()) -> DataFrame:
-    """Drop sparse columns; only the column names reach the driver."""
-    keep = set(keep)
-    names = [r["column_name"] for r in sparse_columns(df, threshold).collect()]
-    return df.drop(*[n for n in names if n not in keep])
+    """Drop the columns that ``profile`` (see ``null_profile``) shows as sparse; only their names reach the driver."""
+    names = [r["column_name"] for r in profile.where(F.col("null_ratio") >= threshold).collect()]
+    return df.drop(*set(names).difference(keep))
 
 
 def null_out_of_range(df: DataFrame,

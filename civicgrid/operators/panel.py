@@ -42,26 +42,26 @@ def with_heat_and_flags(readings: DataFrame) -> DataFrame:
     return r.withColumns(fs.risk_flags("heat_index", "temp", "humidity", "noise"))
 
 
-def _first_non_null(col: str, order: str = "ts"):
-    """Value at the earliest ``order`` where it is non-null, smallest on ties."""
-    return F.min(F.when(F.col(col).isNotNull(), F.struct(F.col(order).alias("o"), F.col(col).alias("v"))))["v"]
-
-
 def unit_month_rollup(readings: DataFrame) -> DataFrame:
     """Resolved, time-parsed, filtered readings to one row per (unit_code, year, month).
 
-    A plain grouped aggregation: partial aggregates on every partition, so a
-    district with many more readings than the others costs no single task.
+    A facility figure is the one at the month's earliest time that has any,
+    the smallest on ties.  Readings are first summed per unit, month and
+    facility figures, which needs numbers only and so runs as a hash
+    aggregation with partial sums on every partition.  The first figures are
+    then picked from those few rows.
     """
     r = with_heat_and_flags(readings).withColumns({"year": F.year("ts"), "month": F.month("ts")})
-    agg = r.groupBy(*PANEL_KEY).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.avg("temp").alias("temp_avg"),
-        F.avg("humidity").alias("humidity_avg"),
-        F.avg("noise").alias("noise_avg"),
-        F.avg("heat_index").alias("heat_index_avg"),
-        *[F.avg(flag).alias(rate) for flag, rate in FLAG_RATES.items()],
-        *[_first_non_null(c).alias(c) for c in FACILITIES],
+    means = {"temp": "temp_avg", "humidity": "humidity_avg", "noise": "noise_avg", "heat_index": "heat_index_avg"} | FLAG_RATES
+    summed = r.groupBy(*PANEL_KEY, *FACILITIES).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("ts").alias("_ts"),
+        *[F.sum(F.col(c).cast("double")).alias(f"_sum_{c}") for c in means],
+        *[F.count(c).alias(f"_n_{c}") for c in means],
+    )
+    agg = summed.groupBy(*PANEL_KEY).agg(
+        F.sum("_rows").alias("readings"),
+        *[F.try_divide(F.sum(f"_sum_{c}"), F.sum(f"_n_{c}")).alias(mean) for c, mean in means.items()],
+        *[F.min(F.when(F.col(c).isNotNull(), F.struct("_ts", c)))[c].alias(c) for c in FACILITIES],
     )
     return agg.select(*PANEL_KEY, season("month").alias("season"), "readings", *CLIMATE_MEANS[:3],
                       "heat_index_avg", *FLAG_RATES.values(), *FACILITIES)

@@ -97,25 +97,23 @@ def approx_distinct_sensors(spark: SparkSession, data_dir: str, rsd: float = 0.0
 def sensor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings, sensors, units and the busiest sensor's share per district and month.
 
-    Counted per (district, month, serial) first, so the busiest-sensor share
-    needs no per-serial list in one task.
+    Readings are counted once per district, month, serial and unit; sensors
+    and units are then both counted from those few rows, so no list of serials
+    meets in one task.
     """
-    readings = _readings(spark, data_dir, "record_no", "district", "ts", "serial", "unit").select(
-        "district", F.year("ts").alias("year"), F.month("ts").alias("month"), "serial", "unit")
     keys = ["district", "year", "month"]
-    per_serial = readings.groupBy(*keys, "serial").agg(F.count(F.lit(1)).alias("_n"))
-    serials = per_serial.groupBy(*keys).agg(
-        F.sum("_n").alias("readings"),
-        F.count("serial").alias("sensors"),
-        F.max(F.when(F.col("serial").isNotNull(), F.col("_n"))).alias("_top"),
-    )
-    units = readings.groupBy(*keys).agg(F.count_distinct("unit").alias("units")).select(
-        *[F.col(k).alias(f"_u_{k}") for k in keys], "units")
-    same = [serials[k].eqNullSafe(units[f"_u_{k}"]) for k in keys]
-    out = serials.join(units, same[0] & same[1] & same[2], how="inner")
-    return out.select(*keys, F.col("readings").cast("long"), F.col("sensors").cast("long"),
-                      F.col("units").cast("long"),
-                      F.coalesce(F.col("_top") / F.col("readings"), F.lit(0.0)).alias("top_share"))
+    counted = _readings(spark, data_dir, "record_no", "district", "ts", "serial", "unit").groupBy(
+        "district", F.year("ts").alias("year"), F.month("ts").alias("month"), "serial", "unit").agg(
+        F.count(F.lit(1)).alias("n"))
+    each = counted.groupingSets([[*keys, "serial"], [*keys, "unit"]], *keys, "serial", "unit").agg(
+        F.sum("n").alias("n"), F.grouping("unit").alias("by_serial"))
+    by_serial = F.col("by_serial") == 1
+    out = each.groupBy(*keys).agg(
+        F.sum(F.when(by_serial, F.col("n"))).alias("readings"),
+        F.count("serial").alias("sensors"), F.count("unit").alias("units"),
+        F.max(F.when(by_serial & F.col("serial").isNotNull(), F.col("n"))).alias("top"))
+    return out.select(*keys, "readings", "sensors", "units",
+                      F.coalesce(F.col("top") / F.col("readings"), F.lit(0.0)).alias("top_share"))
 
 
 FEATURE_VIEWS: dict[str, tuple[str, ...]] = {
@@ -128,18 +126,17 @@ FEATURE_VIEWS: dict[str, tuple[str, ...]] = {
 VIEW_KEYS = ("serial", "ts", "district", "unit", "hour", "weekday")
 
 
-def clean_sensor_rows(readings: DataFrame, sparse_threshold: float = rules.SPARSE_NULL_RATIO) -> DataFrame:
+def clean_sensor_rows(readings: DataFrame, profile: DataFrame) -> DataFrame:
     """Typed readings to the clean table.
 
-    Sparse measures are dropped, out-of-range values nulled, mean measures
-    interpolated per sensor and median-filled per unit/district/city; then
-    rows lacking time or region are dropped and calendar fields added.  The
-    interpolated table is materialised once: the median levels read it
+    Measures that are sparse by the null ``profile`` are dropped, out-of-range values nulled, mean
+    measures interpolated per sensor and median-filled per unit/district/city;
+    then rows lacking time or region are dropped and calendar fields added.
+    The interpolated table is materialised once: the median levels read it
     several times.
     """
     kept_ids = ("record_no", "serial", "ts", "zone_type", "district", "unit")
-    dense = cleaning.drop_sparse_columns(readings, sparse_threshold, keep=kept_ids)
-    ranged = cleaning.null_out_of_range(dense)
+    ranged = cleaning.null_out_of_range(cleaning.drop_sparse_columns(readings, profile, keep=kept_ids))
     means = [c for c in rules.SENSOR_MEAN_MEASURES if c in ranged.columns]
     interpolated = impute.interpolate_linear(ranged, "serial", ["ts", "record_no"], means,
                                              direction="both", block=impute.time_blocks("ts", hours=24))
@@ -149,7 +146,10 @@ def clean_sensor_rows(readings: DataFrame, sparse_threshold: float = rules.SPARS
 
 
 def feature_views(clean: DataFrame) -> dict[str, DataFrame]:
-    """Five projections of the clean table; columns absent after the sparse drop are skipped."""
+    """Five projections of the clean table; columns absent after the sparse drop are skipped.
+
+    Parquet reads only the columns a view names, so views are not stored.
+    """
     views = {}
     for name, cols in FEATURE_VIEWS.items():
         present = [c for c in (*VIEW_KEYS, *cols) if c in clean.columns]
@@ -158,25 +158,23 @@ def feature_views(clean: DataFrame) -> dict[str, DataFrame]:
 
 
 def clean_sensor_log(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Whole cleaning job: typed readings, clean table and five feature views, all written.
+    """Whole cleaning job: typed readings, their quarantine and the clean table, all written.
 
-    The typed readings are written first (that is the ingest job), so the
-    cleaning steps, the sparse-column profile and the later profile read a
-    compact Parquet copy instead of re-deduplicating the raw log.  The views
-    are projections of the written clean table.  Returns the null ratio of
-    every raw column before and after cleaning (null after means dropped).
+    Columns are judged sparse on the log as delivered.  The typed readings are
+    written first (that is the ingest job), so the cleaning steps read a
+    compact Parquet copy.  ``feature_views`` gives the five views of the
+    written clean table.  Returns the null ratio of every raw column before
+    and after cleaning (null after means dropped).
     """
     root = out_root or job_dir(spark, "sensor_clean")
     raw = read_table(spark, data_dir, "sensor_log")
+    before = materialize(cleaning.null_profile(raw), "raw_profile")
     readings_path, _ = sensor.write_sensor_readings(raw, f"{root}/readings", f"{root}/quarantine")
-    readings = spark.read.parquet(readings_path)
-    clean_path = VersionedTable(spark, f"{root}/clean").write(clean_sensor_rows(readings))
-    written = spark.read.parquet(clean_path)
-    for name, view in feature_views(written).items():
-        VersionedTable(spark, f"{root}/views/{name}").write(view)
-    before = cleaning.null_profile(raw).select("column_name", F.col("null_ratio").alias("raw_null_ratio"))
+    clean = clean_sensor_rows(spark.read.parquet(readings_path), before)
+    written = spark.read.parquet(VersionedTable(spark, f"{root}/clean").write(clean))
     after = cleaning.null_profile(written).select("column_name", F.col("null_ratio").alias("clean_null_ratio"))
-    return (before.join(after, on="column_name", how="left")
+    return (before.select("column_name", F.col("null_ratio").alias("raw_null_ratio"))
+            .join(after, on="column_name", how="left")
             .withColumn("dropped", F.col("clean_null_ratio").isNull()))
 
 

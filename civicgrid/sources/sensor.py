@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 from civicgrid import rules
@@ -76,18 +75,9 @@ def sensor_quarantine(raw: DataFrame) -> DataFrame:
 def write_sensor_readings(raw: DataFrame, readings_root: str, quarantine_root: str) -> tuple[str, str]:
     """Write the typed table and its quarantine as new versions; a rerun replaces both.
 
-    The de-duplicated, parsed rows are computed once and kept (memory, then
-    disk) for the two writes; lost blocks are recomputed from the scan.
+    Each is its own scan: rows are told apart by their time before they are
+    de-duplicated, and the quarantine reads four columns only.
     """
     spark = raw.sparkSession
-    parsed = parse_sensor_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        usable = parsed.where(F.col("ts").isNotNull()).select(*READING_COLUMNS)
-        readings_path = VersionedTable(spark, readings_root).write(usable)
-        unusable = (parsed.where(F.col("ts").isNull())
-                    .select("record_no", "serial", "ts_text", "collected_at",
-                            F.lit("unusable measuring time").alias("reason")))
-        quarantine_path = VersionedTable(spark, quarantine_root).write(unusable)
-    finally:
-        parsed.unpersist()
-    return readings_path, quarantine_path
+    return (VersionedTable(spark, readings_root).write(sensor_readings(raw)),
+            VersionedTable(spark, quarantine_root).write(sensor_quarantine(raw)))

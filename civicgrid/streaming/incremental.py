@@ -1,12 +1,11 @@
 """Incremental monthly rollup: fold each newly arrived readings file into the unit-month table.
 
-Per file, the job keeps mergeable partial sums (rows, sums and counts of
-the means, flag counts) per (unit_code, year, month); the table is the
-aggregate of the partials of every processed file.  Processing a file adds
-its partials and recomputes only the unit-months it touched, so the table
-always equals a full rebuild over the files seen so far.  A record of
-processed files makes a restart skip them, and reprocessing one changes
-nothing.
+Mergeable partial sums (rows, sums and counts of the means, flag counts) per
+(source_file, unit_code, year, month) are computed for all new files in one
+pass and stored.  Files are then folded in one by one from that store: each
+recomputes only the unit-months it touches, so after every file the table
+equals a full rebuild over the files seen so far.  A record of processed files
+makes a restart skip them, and reprocessing one changes nothing.
 """
 
 from __future__ import annotations
@@ -62,36 +61,39 @@ class IncrementalRollup:
         self.result = VersionedTable(spark, f"{root}/result", RESULT_SCHEMA)
         self.files = VersionedTable(spark, f"{root}/processed_files", FILES_SCHEMA)
 
-    def processed(self) -> set[str]:
-        done = self.files.read()
-        return set() if done is None else {r["source_file"] for r in done.collect()}
-
-    def process(self, readings: DataFrame, registry: DataFrame, source_file: str) -> bool:
-        """Fold one file in; False when it was processed before."""
-        if source_file in self.processed():
-            return False
-        new = file_partials(readings.where(F.col("source_file") == source_file), registry)
-        current = self.partials.read_or_empty().where(F.col("source_file") != source_file)
-        self.partials.write(current.unionByName(new))
-        all_partials = self.partials.read()
-        touched = new.select(*KEY).distinct()
-        recomputed = combine(all_partials.join(touched, on=KEY, how="left_semi"))
-        old = self.result.read_or_empty().join(touched, on=KEY, how="left_anti")
-        self.result.write(old.unionByName(recomputed))
+    def process(self, readings: DataFrame, registry: DataFrame) -> list[str]:
+        """Fold in every file of ``readings`` not processed before, by name; return their names.
+
+        Rows without a file name count as one file with an empty name.
+        """
+        named = readings.withColumn("source_file", F.coalesce("source_file", F.lit("")))
         done = self.files.read_or_empty()
-        self.files.write(done.unionByName(readings.sparkSession.createDataFrame([(source_file,)], FILES_SCHEMA)))
-        return True
+        new = named.join(done, on="source_file", how="left_anti")
+        names = sorted(r["source_file"] for r in new.select("source_file").distinct().collect())
+        if names:
+            kept = self.partials.read_or_empty().join(done, on="source_file", how="left_semi")
+            self.partials.write(kept.unionByName(file_partials(new, registry)))
+        for name in names:
+            self._fold(name)
+        return names
+
+    def _fold(self, source_file: str) -> None:
+        """Recompute the unit-months of one stored file; it counts as processed once they are written."""
+        spark = self.files.spark
+        seen = self.files.read_or_empty().unionByName(spark.createDataFrame([(source_file,)], FILES_SCHEMA))
+        partials = self.partials.read().join(seen, on="source_file", how="left_semi")
+        touched = self.partials.read().where(F.col("source_file") == source_file).select(*KEY).distinct()
+        recomputed = combine(partials.join(touched, on=KEY, how="left_semi"))
+        old = self.result.read_or_empty().join(touched, on=KEY, how="left_anti")
+        self.result.write(old.unionByName(recomputed).coalesce(1))
+        self.files.write(seen.coalesce(1))
 
     def read(self) -> DataFrame:
         return self.result.read_or_empty()
 
 
 def incremental_risk_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold every readings file of the folder in, one at a time, into a fresh table."""
-    readings = read_table(spark, data_dir, "risk_readings")
-    registry = read_table(spark, data_dir, "unit_registry")
+    """Fold every readings file of the folder into a fresh table."""
     job = IncrementalRollup(spark, job_dir(spark, "incremental_rollup"))
-    files = [r["source_file"] for r in readings.select("source_file").distinct().orderBy("source_file").collect()]
-    for name in files:
-        job.process(readings, registry, name)
+    job.process(read_table(spark, data_dir, "risk_readings"), read_table(spark, data_dir, "unit_registry"))
     return job.read()

@@ -24,8 +24,14 @@ def test_clean_sensor_log_writes_table_and_views(spark, odd, scratch):
     assert clean.where(" OR ".join(f"{c} IS NULL" for c in means)).count() == 0
     assert clean.where("ts IS NULL OR zone_type IS NULL OR district IS NULL OR unit IS NULL").count() == 0
     assert clean.groupBy("record_no").count().where("count > 1").count() == 0
-    for view in sensors.FEATURE_VIEWS:
-        assert VersionedTable(spark, f"{scratch}/views/{view}").read().count() == clean.count()
+    views = sensors.feature_views(clean)
+    assert views.keys() == sensors.FEATURE_VIEWS.keys()
+    for name, view in views.items():
+        assert view.count() == clean.count()
+        assert set(view.columns) == {"record_no", *sensors.VIEW_KEYS, *sensors.FEATURE_VIEWS[name]}.intersection(clean.columns)
+    usable, unusable = (VersionedTable(spark, f"{scratch}/{t}").read().count() for t in ("readings", "quarantine"))
+    assert usable + unusable == read_table(spark, odd, "sensor_log").select("record_no").distinct().count()
+    assert unusable > 0
     for c in ("vibration_x", "vibration_y", "vibration_z"):
         assert profile[c].dropped
 

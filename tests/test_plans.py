@@ -35,3 +35,10 @@ def test_sensor_projection_reads_only_needed_columns(spark, tiny):
 def test_filters_reach_the_scan(spark, tiny):
     plan = _plan(query("hospital_unit_counts")(spark, tiny))
     assert "PushedFilters: [IsNotNull(status), EqualTo(status," in plan
+
+
+def test_readings_are_rolled_up_by_hash(spark, tiny):
+    lines = _plan(query("unit_month_risk_rollup")(spark, tiny)).splitlines()
+    scan = next(i for i, line in enumerate(lines) if "risk_readings" in line)
+    aggregates = [line for line in lines[:scan] if "Aggregate(" in line]
+    assert all("HashAggregate" in line for line in aggregates[-2:])

@@ -109,29 +109,47 @@ def test_incremental_rollup_equals_full_rebuild(spark, sf001, scratch, order):
     readings = read_table(spark, sf001, "risk_readings")
     registry = read_table(spark, sf001, "unit_registry")
     files = sorted(r[0] for r in readings.select("source_file").distinct().collect())
-    if order == "reverse":
-        files = files[::-1]
+    first = files[:3] if order == "forward" else files[-3:]
     job = incremental.IncrementalRollup(spark, f"{scratch}/job")
-    for name in files[:3]:
-        assert job.process(readings, registry, name)
-    assert not job.process(readings, registry, files[0])
+    assert job.process(readings.where(F.col("source_file").isin(first)), registry) == first
+    assert job.process(readings.where(F.col("source_file") == first[0]), registry) == []
     restarted = incremental.IncrementalRollup(spark, f"{scratch}/job")
-    for name in files:
-        restarted.process(readings, registry, name)
+    assert restarted.process(readings, registry) == [f for f in files if f not in first]
     full = monthly_risk.unit_month_risk_rollup(spark, sf001).select(*incremental.RESULT_SCHEMA.fieldNames())
     assert compare(restarted.read(), full.toPandas()) == []
 
 
-def test_incremental_table_matches_rollup_after_each_file(spark, sf001, scratch):
+def test_incremental_table_matches_rollup_after_each_file(spark, sf001, scratch, monkeypatch):
     readings = read_table(spark, sf001, "risk_readings")
     registry = read_table(spark, sf001, "unit_registry")
-    files = sorted(r[0] for r in readings.select("source_file").distinct().collect())[:2]
-    job = incremental.IncrementalRollup(spark, f"{scratch}/job")
-    for i, name in enumerate(files):
-        job.process(readings, registry, name)
-        seen = readings.where(F.col("source_file").isin(*files[: i + 1]))
-        full = monthly_risk.unit_month_rollup(seen, registry).select(*incremental.RESULT_SCHEMA.fieldNames())
-        assert compare(job.read(), full.toPandas()) == []
+    files = sorted(r[0] for r in readings.select("source_file").distinct().collect())[:3]
+    job, fold, seen = incremental.IncrementalRollup(spark, f"{scratch}/job"), incremental.IncrementalRollup._fold, []
+
+    def fold_and_compare(self, name):
+        fold(self, name)
+        seen.append(name)
+        full = monthly_risk.unit_month_rollup(readings.where(F.col("source_file").isin(seen)), registry)
+        assert compare(self.read(), full.select(*incremental.RESULT_SCHEMA.fieldNames()).toPandas()) == []
+    monkeypatch.setattr(incremental.IncrementalRollup, "_fold", fold_and_compare)
+    job.process(readings.where(F.col("source_file").isin(files)), registry)
+    assert seen == files
+
+
+def test_incremental_rollup_recovers_from_a_stop_between_files(spark, tiny, scratch, monkeypatch):
+    readings, registry = read_table(spark, tiny, "risk_readings"), read_table(spark, tiny, "unit_registry")
+    job, write = incremental.IncrementalRollup(spark, f"{scratch}/job"), VersionedTable.write
+
+    def stop_before_recording(self, df, partition_by=None):
+        if self.root.endswith("processed_files") and self.committed():
+            raise InterruptedError
+        return write(self, df, partition_by)
+    with monkeypatch.context() as m:
+        m.setattr(VersionedTable, "write", stop_before_recording)
+        with pytest.raises(InterruptedError):
+            job.process(readings, registry)
+    assert job.process(readings, registry)
+    full = monthly_risk.unit_month_risk_rollup(spark, tiny).select(*incremental.RESULT_SCHEMA.fieldNames())
+    assert compare(job.read(), full.toPandas()) == []
 
 
 def test_sensor_monthly_with_bounded_dedup_state(spark, sf001, scratch):
