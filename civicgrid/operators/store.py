@@ -10,7 +10,7 @@ district table, spread to every unit code that has health rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from civicgrid import rules
 from civicgrid.functions.text import strip_ws, widen_code
@@ -41,6 +41,31 @@ def rejected_counts(scores: DataFrame) -> DataFrame:
             .groupBy("layer").agg(F.count(F.lit(1)).alias("rejected")))
 
 
+def delivery_report(scores: DataFrame) -> DataFrame:
+    """What each delivery batch did to each layer of the score table.
+
+    A row is inserted if no earlier record has its key, unchanged if the
+    record before it loads the same score and grade, and changed otherwise;
+    rows of unknown layers are rejected.  ``current`` counts the rows that
+    the loaded table still holds.
+    """
+    known = F.coalesce(F.col("layer").isin(*rules.DELIVERED_LAYERS), F.lit(False))
+    loaded = scores.select(
+        "batch_id", VERSION, "layer", widen_code("unit_code").alias("unit_code"), "year", "month",
+        F.struct(_score_column().alias("score"), F.coalesce("grade", F.lit(rules.DEFAULT_GRADE)).alias("grade")).alias("now"))
+    order = Window.partitionBy(*KEY).orderBy(VERSION)
+    compared = loaded.withColumns({"before": F.lag("now").over(order), "after": F.lead("now").over(order)})
+    inserted = F.col("before").isNull()
+    same = F.col("before") == F.col("now")
+    return compared.groupBy("batch_id", "layer").agg(
+        F.count(F.lit(1)).alias("received"),
+        F.count_if(known & inserted).alias("inserted"),
+        F.count_if(known & ~inserted & ~same).alias("changed"),
+        F.count_if(known & ~inserted & same).alias("unchanged"),
+        F.count_if(~known).alias("rejected"),
+        F.count_if(known & F.col("after").isNull()).alias("current"))
+
+
 def health_names(rows: DataFrame) -> DataFrame:
     """Unit and district of the lowest-record health row per (widened) code."""
     health = rows.where(F.col("layer") == "health").select("unit_code", VERSION, "unit", "district")

@@ -77,6 +77,11 @@ def load_score_layers(spark: SparkSession, data_dir: str, out_root: str | None =
     return store.read()
 
 
+def score_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that each delivery batch added, changed, repeated or had rejected, per layer."""
+    return S.delivery_report(read_table(spark, data_dir, "layer_scores"))
+
+
 def read_layer(table: DataFrame, layer: str) -> DataFrame:
     S.check_layer(layer)
     return table.where(F.col("layer") == layer)

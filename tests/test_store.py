@@ -124,3 +124,15 @@ def test_a_corrected_row_with_the_same_record_number_wins(spark):
     stored, corrected = (spark.createDataFrame(r, f"{columns}, {store.VERSION} long") for r in rows)
     for parts in (1, 3):
         assert [r.score for r in store.merge(stored.repartition(parts), corrected).collect()] == [10]
+
+
+def test_delivery_report_adds_up(spark, sf001):
+    from civicgrid.plans.score_layers import load_score_layers, score_delivery_report
+    report = score_delivery_report(spark, sf001)
+    assert report.where("received <> inserted + changed + unchanged + rejected").count() == 0
+    held = {r["layer"]: r["count"] for r in load_score_layers(spark, sf001).groupBy("layer").count().collect()}
+    sums = report.groupBy("layer").sum("inserted", "current", "rejected").collect()
+    assert {"health", "comfort", "expenses", "hvac"} <= {r["layer"] for r in sums}
+    for r in sums:
+        expected = 0 if r["sum(rejected)"] else held[r["layer"]]
+        assert r["sum(inserted)"] == r["sum(current)"] == expected
