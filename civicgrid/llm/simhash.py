@@ -54,12 +54,13 @@ def fingerprint(text: str | None, shingle: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``(doc_id, fingerprint long)`` of every document, the 64 bits held as a signed long."""
+    """``(doc_id, text_hash, fingerprint)`` of every document as longs; equal texts have equal ``text_hash``."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = np.array([fingerprint(t, shingle) for t in batch["text"]], np.uint64).view(np.int64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": found})
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, fingerprint long")
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "fingerprint": found})
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInPandas(
+        run, "doc_id long, text_hash long, fingerprint long")
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -153,6 +154,18 @@ def fingerprint_links(codes: DataFrame, max_bits: int = 4) -> DataFrame:
     return dealt.groupBy("t", "cell", "i", "j").applyInPandas(run, "a long, b long")
 
 
+def grouped(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """``fingerprints`` of ``docs`` with ``root``, the code that names the group, and ``component_id``."""
+    prints = materialize(fingerprints(docs, shingle), "fingerprints")
+    codes = materialize(prints.groupBy(F.col("fingerprint").alias("code")).agg(F.min("doc_id").alias("first")), "codes")
+    roots = connected_components(fingerprint_links(codes.select("code"), max_bits))
+    rooted = codes.join(roots.withColumnRenamed("node", "code"), "code", "left").withColumn(
+        "root", F.coalesce("root", "code"))
+    named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    return prints.join(rooted.join(named, "root").select(F.col("code").alias("fingerprint"), "root", "component_id"),
+                       "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row of ``docs``.
 
@@ -163,22 +176,25 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     stay separate rows; a null ``doc_id`` never names a component unless it is
     the only one.  Other columns are ignored.
     """
-    prints = materialize(fingerprints(docs, shingle), "fingerprints")
-    codes = materialize(prints.groupBy(F.col("fingerprint").alias("code")).agg(F.min("doc_id").alias("first")), "codes")
-    roots = connected_components(fingerprint_links(codes.select("code"), max_bits))
-    rooted = codes.join(roots.withColumnRenamed("node", "code"), "code", "left").withColumn(
-        "root", F.coalesce("root", "code"))
-    named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    classes = rooted.join(named, "root").select(F.col("code").alias("fingerprint"), "component_id")
-    return prints.join(classes, "fingerprint").select(
+    return grouped(docs, shingle, max_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with one document of each near-duplicate component: the one its ``component_id`` names.
+    """``docs`` with one row of each near-duplicate component: one whose ``doc_id`` names it.
 
-    Rows without ``doc_id`` can't be told apart and stay.
+    If several rows of a component have that id, one of them stays.  Equal ids
+    on texts of different components are kept apart.  Rows without ``doc_id``
+    can't be told apart and stay.
     """
-    found = near_duplicates(docs, shingle, max_bits)
-    dropped = materialize(found.where("doc_id <> component_id").select("doc_id").distinct(), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    found = materialize(grouped(docs, shingle, max_bits).select("doc_id", "text_hash", "root", "component_id"), "groups")
+    several = materialize(found.where("doc_id = component_id").groupBy("root", "doc_id").agg(
+        F.min("text_hash").alias("text_hash"), F.count("*").alias("rows")).where("rows > 1"), "several")
+    key = ["doc_id", "text_hash"]
+    dropped = materialize(found.where("doc_id <> component_id").select(key).union(
+        found.join(several, ["root", "doc_id"], "left_semi").select(key)).distinct(), "dropped")
+    # The key goes by names that no column of the documents has.
+    dropped, several = (t.select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__text")) for t in (dropped, several))
+    keyed = docs.withColumns({"__id": F.col("doc_id").cast("long"), "__text": F.xxhash64("text")})
+    kept, again = keyed.join(dropped, ["__id", "__text"], "left_anti"), keyed.join(several, ["__id", "__text"], "left_semi")
+    return kept.unionByName(again.dropDuplicates(["__id", "__text"])).select(docs.columns)

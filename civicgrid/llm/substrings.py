@@ -13,13 +13,15 @@ import re
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import LongType
 
 from civicgrid.llm.chunks import CHUNK, chunk_count, deal, extended, part_count
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+#: Most quantiles taken of the ids to place documents in order.
+SLICES = 256
 
 
 def window_hashes(texts: list[str | None], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,6 +66,27 @@ def _cut(text: str, removed: np.ndarray) -> str:
     return "".join(kept) + text[at:]
 
 
+def place_by_id(docs: DataFrame, chunks: int) -> Column:
+    """A chunk number that never falls as ``doc_id`` rises, for chunks of about equal numbers of rows.
+
+    Quantiles cut the ids into at most ``SLICES`` slices and each slice into
+    chunks of equal width, so gaps, outliers and hashed ids do no harm.  Rows
+    without id get negative numbers.
+    """
+    slices = min(chunks, SLICES)
+    per = -(-chunks // slices)
+    *lows, high = docs.agg(F.percentile_approx(
+        F.col("doc_id").cast("long"), [i / slices for i in range(slices + 1)])).first()[0] or [0, 0]
+    lows = sorted(set(lows))
+    widths = [float(max(1, b - a)) for a, b in zip(lows, [*lows[1:], high])]
+    at = F.greatest(F.lit(1), F.size(F.filter(F.lit(lows), lambda low: low <= F.col("doc_id"))))
+    # Doubles can't overflow, and rounding keeps their order.
+    share = (F.col("doc_id").cast("double") - F.element_at(F.lit(lows), at).cast("double")) / F.element_at(F.lit(widths), at)
+    within = F.greatest(F.lit(0), F.least(F.lit(per - 1), F.floor(share * per)))
+    return F.when(F.col("doc_id").isNull(), -1 - F.pmod(F.xxhash64("text"), F.lit(chunks))).otherwise(
+        (at - 1) * per + within).cast("long")
+
+
 def remove_repeats(docs: DataFrame, width: int = 13) -> DataFrame:
     """``docs`` without the words that an earlier document's passages cover.
 
@@ -79,12 +102,8 @@ def remove_repeats(docs: DataFrame, width: int = 13) -> DataFrame:
     docs = docs.drop("n_words", "n_removed")
     chunks = chunk_count(docs)
     parts = part_count(chunks)
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    span = max(1, -(-((high or 0) - (low or 0) + 1) // chunks))
     # Chunks follow the order of the ids, so "an earlier chunk" means "a smaller id".
-    place = F.coalesce(F.floor((F.col("doc_id") - F.lit(low or 0)) / F.lit(span)),
-                       -1 - F.pmod(F.xxhash64("text"), F.lit(chunks)))
-    dealt = deal(docs, place.cast("long"), chunks)
+    dealt = deal(docs, place_by_id(docs, chunks), chunks)
 
     def ask(table: pa.Table) -> pa.Table:
         chunk = table[CHUNK][0].as_py()

@@ -63,6 +63,15 @@ def test_one_document_of_each_group_stays(docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_repeated_ids_lose_no_group_and_keep_no_copy(spark):
+    first, second = " ".join(f"a{i}" for i in range(60)), " ".join(f"b{i}" for i in range(60))
+    rows = [(5, first), (5, first), (5, second), (3, second), (7, first), (None, first)]
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id int, text string, text_hash int")
+    kept = simhash.drop_near_duplicates(docs)
+    assert sorted(kept.select("doc_id", "text").collect(), key=str) == sorted(
+        [(3, second), (5, first), (None, first)], key=str) and kept.columns == docs.columns
+
+
 def test_components_of_a_long_chain(spark):
     rows = [(i, i + 1) for i in range(60)] + [(100, 101), (7, 7), (None, 3)]
     found = {r.node: r.root for r in links.connected_components(spark.createDataFrame(rows, "a long, b long")).collect()}
@@ -90,6 +99,14 @@ def test_repeated_passages_match_plain_windows(docs, texts, no_docs):
     assert substrings.remove_repeats(no_docs).count() == 0
 
 
+def test_chunks_follow_ids_with_gaps_and_extremes(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "SLICES", 4)
+    ids = [-2**63, *range(1000), *range(10**12, 10**12 + 1000), 2**63 - 1]
+    docs = spark.createDataFrame([(i, "") for i in ids], "doc_id long, text string")
+    placed = docs.select("doc_id", substrings.place_by_id(docs, 20).alias("at")).orderBy("doc_id").toPandas()["at"]
+    assert placed.is_monotonic_increasing and placed.min() >= 0 and placed.value_counts().max() <= 600
+
+
 def test_cut_keeps_line_breaks():
     assert substrings._cut("a b\nc  d\ne", np.array([False, True, False, True, False])) == "a c  e"
 
