@@ -188,13 +188,14 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -
     can't be told apart and stay.
     """
     found = materialize(grouped(docs, shingle, max_bits).select("doc_id", "text_hash", "root", "component_id"), "groups")
-    several = materialize(found.where("doc_id = component_id").groupBy("root", "doc_id").agg(
-        F.min("text_hash").alias("text_hash"), F.count("*").alias("rows")).where("rows > 1"), "several")
-    key = ["doc_id", "text_hash"]
-    dropped = materialize(found.where("doc_id <> component_id").select(key).union(
-        found.join(several, ["root", "doc_id"], "left_semi").select(key)).distinct(), "dropped")
-    # The key goes by names that no column of the documents has.
-    dropped, several = (t.select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__text")) for t in (dropped, several))
-    keyed = docs.withColumns({"__id": F.col("doc_id").cast("long"), "__text": F.xxhash64("text")})
-    kept, again = keyed.join(dropped, ["__id", "__text"], "left_anti"), keyed.join(several, ["__id", "__text"], "left_semi")
-    return kept.unionByName(again.dropDuplicates(["__id", "__text"])).select(docs.columns)
+    # An id alone settles nearly every row; only ids that repeat and name a component also need the text's hash.
+    settled = materialize(found.where("doc_id is not null").groupBy(F.col("doc_id").alias("__id")).agg(
+        F.count_if(F.col("doc_id") == F.col("component_id")).alias("named"), F.count("*").alias("rows")).where(
+        "named = 0 or rows > 1").select("__id", (F.col("named") > 0).alias("repeats")), "settled")
+    one = found.where("doc_id = component_id").join(
+        settled.where("repeats"), F.col("doc_id") == F.col("__id"), "left_semi").groupBy(
+        "root", F.col("doc_id").alias("__id")).agg(F.min("text_hash").alias("__text"))
+    keyed = docs.withColumn("__id", F.col("doc_id").cast("long"))
+    again = keyed.withColumn("__text", F.xxhash64("text")).join(
+        materialize(one, "repeated"), ["__id", "__text"], "left_semi").dropDuplicates(["__id", "__text"])
+    return keyed.join(settled.select("__id"), "__id", "left_anti").select(docs.columns).unionByName(again.select(docs.columns))
