@@ -12,12 +12,13 @@ from __future__ import annotations
 import pickle
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from civicgrid.llm.workers import held
+
 #: Longest run of bytes read at once; longer words are read in pieces.
 SPAN = 48
 REMEMBERED = 600_000
@@ -171,9 +172,8 @@ class Labeller:
         return names, scores
 
 
-@lru_cache(maxsize=1)
 def _labeller(model: bytes) -> Labeller:
-    return Labeller(pickle.loads(model))
+    return held(("labeller", model), lambda: Labeller(pickle.loads(model)))
 
 
 def training_words(labelled: DataFrame, docs_per_language: int = 600, words_per_doc: int = 40) -> DataFrame:

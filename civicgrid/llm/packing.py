@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
+from civicgrid.llm.workers import held
 from civicgrid.session import materialize
 
 PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long, full boolean"
@@ -68,9 +68,8 @@ class WordIds:
         return b"".join(map(known.__getitem__, words))
 
 
-@lru_cache(maxsize=2)
 def word_ids(path: str) -> WordIds:
-    return WordIds(path)
+    return held(("word ids", path), lambda: WordIds(path))
 
 
 class Packer:
