@@ -10,6 +10,7 @@ panel-sized data (units x months), which does not grow with the readings.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -18,7 +19,7 @@ from civicgrid import rules
 from civicgrid.functions import scoring as fs
 from civicgrid.functions.time import season
 from civicgrid.operators import panel as P
-from civicgrid.operators import regions, scoring, stats
+from civicgrid.operators import generic, regions, scoring, stats
 from civicgrid.session import job_dir, materialize
 from civicgrid.sources.tables import read_table
 from civicgrid.sources.versioned import VersionedTable
@@ -414,14 +415,22 @@ def risk_panel(i: PanelInputs) -> DataFrame:
 
 
 def monthly_risk_panel(spark: SparkSession, data_dir: str, out_root: str | None = None,
-                       successors: DataFrame | None = None) -> DataFrame:
-    """Whole monthly job: write the scored panel and return it.
+                       successors: DataFrame | None = None, aliases: Mapping[str, str] | None = None,
+                       patches: Mapping[int, Mapping[str, object]] | None = None) -> DataFrame:
+    """Whole monthly job: write the scored, repaired panel and return it.
 
-    Given ``successors``, retired units are replaced by the units that took their place.
+    Retired units are replaced by the units that took their place, as ``successors`` or else the
+    ``unit_successors`` table names them.  ``aliases`` replaces romanised unit names of the readings before
+    they are resolved; ``patches`` overwrites columns of the finished panel by unit code, successors included.
     """
     root = out_root or job_dir(spark, "monthly_risk_panel")
-    panel = risk_panel(PanelInputs.load(spark, data_dir))
-    if successors is not None:
-        panel = P.split_units(panel, successors)
+    inputs = PanelInputs.load(spark, data_dir)
+    if aliases:
+        inputs.readings = generic.replace_aliases(inputs.readings, "unit_en", aliases)
+    if successors is None:
+        successors = read_table(spark, data_dir, "unit_successors")
+    panel = P.split_units(risk_panel(inputs), successors)
+    if patches:
+        panel = generic.patch_values(panel, "unit_code", patches)
     path = VersionedTable(spark, f"{root}/panel").write(panel)
     return spark.read.parquet(path)

@@ -41,9 +41,10 @@ def test_risk_panel_keys_and_sources(spark, data_root, folder):
     data = os.path.join(data_root, folder)
     panel = monthly_risk.monthly_risk_panel(spark, data)
     assert panel.groupBy("unit_code", "year", "month").count().where("count > 1").count() == 0
-    observed = monthly_risk.monthly_scores(spark, data)
+    observed = monthly_risk.split_retired_units(spark, data)
     obs = panel.where(F.col("source") == "observed")
-    assert obs.count() == observed.count()
+    keys = ["unit_code", "year", "month"]
+    assert sorted(map(tuple, obs.select(keys).collect())) == sorted(map(tuple, observed.select(keys).collect()))
     imputed_units = panel.where(F.col("source") == "imputed").select("unit_code").distinct()
     assert imputed_units.join(observed.select("unit_code").distinct(), "unit_code").count() == 0
     assert panel.where((F.col("safety") != 100 - F.col("score_int"))).count() == 0
@@ -69,6 +70,23 @@ def test_panel_season_and_successors(spark, tiny):
     assert panel.groupBy("unit_code", "year", "month").count().where("count > 1").count() == 0
 
 
+def test_panel_repairs_units_by_default(spark, tiny):
+    successors = {r.successor_code: r for r in read_table(spark, tiny, "unit_successors").collect()}
+    registry = {r.unit_code: r for r in read_table(spark, tiny, "unit_registry").collect()}
+    expected = {c for c, r in successors.items() if r.retired_code in registry}
+    patched = min(expected)
+    resolved = monthly_risk.resolve_reading_units(spark, tiny).where("unit_code is not null").orderBy("unit_code", "unit_en").first()
+    other = next(r for c, r in sorted(registry.items()) if r.district == resolved.district and c != resolved.unit_code)
+    panel = monthly_risk.monthly_risk_panel(spark, tiny, aliases={resolved.unit_en: other.unit_en},
+                                            patches={patched: {"unit": "renamed"}})
+    units = {r.unit_code: r for r in panel.groupBy("unit_code").agg(
+        F.min("unit").alias("unit"), F.collect_set("source").alias("sources")).collect()}
+    assert expected <= set(units)
+    assert not {r.retired_code for r in successors.values()} & set(units)
+    assert all(units[c].unit == ("renamed" if c == patched else successors[c].successor_unit) for c in expected)
+    assert units[other.unit_code].sources == ["observed"] and units[resolved.unit_code].sources == ["imputed"]
+
+
 def test_health_layer_is_a_delivery_the_score_table_loads(spark, tiny, scratch):
     from civicgrid.plans.score_layers import ScoreStore
     layer = monthly_risk.health_layer(spark, tiny)
