@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-GRAM, WINDOW = 4, 16
+GRAM, WINDOW = 2, 4
 #: Modulus and base of the rolling hash; a hash and its position fit into one long.
 PRIME, RADIX = 2**31 - 1, 1_000_003
 LAST = 2**31 - 1
@@ -103,13 +103,14 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     ignored.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    own = with_selected(texts, "text", "selected")
-    both = with_next(own, ["text", "selected"])
+    # Only texts move between tasks: fingerprints compress worse than the texts they are computed from.
+    both = with_next(texts, ["text"]).withColumn("following", F.col("next.text"))
+    both = with_selected(with_selected(both, "text", "selected"), "following", "next_selected")
     n = F.length("text")
     half = F.floor(n / 2).cast("int")
     edited = both.select(
-        "doc_id", n.cast("long").alias("n_chars"), "selected", F.col("next.selected").alias("next_selected"),
-        F.concat(F.substring("text", F.lit(1), n - half), F.substring("next.text", F.lit(1), half)).alias("edited"))
+        "doc_id", n.cast("long").alias("n_chars"), "selected", "next_selected",
+        F.concat(F.substring("text", F.lit(1), n - half), F.substring("following", F.lit(1), half)).alias("edited"))
     done = with_selected(edited, "edited", "edited_selected")
     done = done.withColumns({"own": hashes("selected"), "changed": hashes("edited_selected"),
                              "following": hashes("next_selected")})

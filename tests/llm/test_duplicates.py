@@ -128,6 +128,13 @@ def test_edited_texts_and_match_guarantee(spark, docs, texts, no_docs):
     assert a & b
 
 
+def test_short_texts_share_hashes_with_their_edits(spark):
+    # Made-up texts of 12 to 18 words, no two alike.
+    rows = [(i, " ".join(f"w{i:02}x{k:02}" for k in range(12 + i % 7))) for i in range(40)]
+    found = winnowing.edited_fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 40 and all(r.near_edited > 0 and r.near_next == 0 for r in found)
+
+
 def test_smallest_hash_of_each_window_is_kept_rightmost(spark):
     words = ["a", "b", "c", "d"] * 12 + ["e", "f"]
     row = winnowing.with_selected(spark.createDataFrame([(" ".join(words),)], "text string"), "text", "s").select(
