@@ -11,6 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from civicgrid.llm.chunks import chunk_count
+from civicgrid.llm.substrings import place_by_id
+
 GRAM, WINDOW = 2, 4
 #: Modulus and base of the rolling hash; a hash and its position fit into one long.
 PRIME, RADIX = 2**31 - 1, 1_000_003
@@ -70,7 +73,12 @@ def likeness(a: str, b: str) -> Column:
     return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(shared / (F.size(a) + F.size(b) - shared))
 
 
-def with_next(docs: DataFrame, columns: list[str], ids_per_bucket: int = 1024) -> DataFrame:
+def bucket(docs: DataFrame, rows: int) -> Column:
+    """Bucket of neighbouring ids, about ``rows`` of them, however far apart the ids are; rows without id come first."""
+    return F.when(F.col("doc_id").isNull(), F.lit(-1).cast("long")).otherwise(place_by_id(docs, chunk_count(docs, rows)))
+
+
+def with_next(docs: DataFrame, columns: list[str], rows_per_bucket: int = 1024) -> DataFrame:
     """Each row with ``next``: a struct of ``columns`` of the row that follows by ``doc_id``.
 
     The last row is followed by the first.  Rows with equal ids follow each
@@ -78,10 +86,9 @@ def with_next(docs: DataFrame, columns: list[str], ids_per_bucket: int = 1024) -
     ids are sorted in one task; a bucket's last row takes the first row of the
     next bucket that has any.
     """
-    bucket = F.coalesce(F.floor(F.col("doc_id") / ids_per_bucket), F.lit(-2**62))
     row = F.struct(*columns)
     order = Window.partitionBy("__b").orderBy("doc_id", "text")
-    placed = docs.withColumn("__b", bucket).withColumn("__next", F.lead(row).over(order)).withColumn(
+    placed = docs.withColumn("__b", bucket(docs, rows_per_bucket)).withColumn("__next", F.lead(row).over(order)).withColumn(
         "__at", F.row_number().over(order))
     heads = placed.where("__at = 1").select("__b", row.alias("__head"))
     overall = Window.orderBy("__b")

@@ -135,6 +135,14 @@ def test_short_texts_share_hashes_with_their_edits(spark):
     assert len(found) == 40 and all(r.near_edited > 0 and r.near_next == 0 for r in found)
 
 
+def test_next_document_of_sparse_ids(spark):
+    ids = [None, *(i * 10**12 + i % 7 for i in range(-100, 200))]
+    docs = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string").repartition(5)
+    assert 2 <= docs.select(winnowing.bucket(docs, 50)).distinct().count() <= 8
+    found = {r.text: r.next.text for r in winnowing.with_next(docs, ["text"], rows_per_bucket=50).collect()}
+    assert found == {f"t{i}": f"t{n}" for i, n in zip(ids, ids[1:] + ids[:1])}
+
+
 def test_smallest_hash_of_each_window_is_kept_rightmost(spark):
     words = ["a", "b", "c", "d"] * 12 + ["e", "f"]
     row = winnowing.with_selected(spark.createDataFrame([(" ".join(words),)], "text string"), "text", "s").select(
