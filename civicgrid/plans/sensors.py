@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from civicgrid import rules
 from civicgrid.functions.time import calendar_columns
 from civicgrid.operators import cleaning, impute, stats
+from civicgrid.operators.ordering import number_rows
 from civicgrid.session import job_dir, materialize
 from civicgrid.sources import sensor
 from civicgrid.sources.tables import read_table
@@ -26,6 +27,18 @@ def ingest_sensor_log(spark: SparkSession, data_dir: str, out_root: str | None =
     return spark.read.parquet(readings_path)
 
 
+def ordered_readings(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write the typed readings in order of sensor, time and record, numbered, and return them.
+
+    Rows lie in the files in this order, so ``ordering.page`` opens only the files that hold a page.
+    """
+    root = out_root or job_dir(spark, "ordered_readings")
+    readings = _readings(spark, data_dir, "record_no", "serial", "ts", "district", "unit")
+    numbered = number_rows(readings, [F.col("serial").asc_nulls_last(), "ts", "record_no"])
+    path = VersionedTable(spark, f"{root}/readings").write(numbered.select("row_no", *readings.columns))
+    return spark.read.parquet(path)
+
+
 def sensor_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.null_profile(read_table(spark, data_dir, "sensor_log"))
 
