@@ -3,7 +3,7 @@
 Several operators must look up every word or window of a document in a table
 built from the whole corpus.  Sending each occurrence to that table would
 shuffle more than the corpus itself.  Documents are therefore dealt into
-chunks of a bounded number of rows, each chunk asks once for each distinct
+chunks of bounded size, each chunk asks once for each distinct
 string it holds, and the answers return to the chunk.  The documents
 themselves are shuffled once: Spark reuses that exchange for the asking and
 the answering step.
@@ -20,7 +20,8 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 #: Name of the chunk column while documents are dealt out.
 CHUNK = "__chunk"
-ROWS = 2000
+#: Bytes of text in a chunk, and what a row counts besides its text.
+SIZE, ROW = 6 << 20, 500
 
 
 def extended(docs: DataFrame, without: str | None = None, **added: DataType) -> StructType:
@@ -28,8 +29,13 @@ def extended(docs: DataFrame, without: str | None = None, **added: DataType) ->
     return StructType([f for f in docs.schema.fields if f.name != without] + [StructField(n, t) for n, t in added.items()])
 
 
-def chunk_count(docs: DataFrame, rows: int = ROWS) -> int:
-    return max(1, ceil(docs.count() / rows))
+def load() -> Column:
+    """What a document counts towards its chunk; a text longer than a chunk has one to itself."""
+    return F.coalesce(F.octet_length("text"), F.lit(0)) + ROW
+
+
+def chunk_count(docs: DataFrame, size: int = SIZE) -> int:
+    return max(1, ceil((docs.agg(F.sum(load())).first()[0] or 0) / size))
 
 
 def by_hash(docs: DataFrame, chunks: int) -> DataFrame:

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from civicgrid.llm import bpe, embeddings, hmm, language, packing, quality, simhash, substrings, winnowing
+from civicgrid.llm import bpe, embeddings, hmm, language, merge_tree, packing, quality, simhash, substrings, winnowing
 from civicgrid.llm import personal_data as personal_data_spans
 from civicgrid.llm.shipping import ship
 from civicgrid.sources.tables import table_path
@@ -61,6 +61,11 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizers: str | None
     return bpe.round_trip(read(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.tiktoken", tokenizers))
 
 
+def word_encoded_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's ids in the lower-case word vocabulary, and of the text they decode to."""
+    return merge_tree.round_trip(read(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json", tokenizers))
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document, and its likeness to an edited copy and to the next document."""
     return winnowing.edited_fingerprints(read(spark, data_dir, "documents"))

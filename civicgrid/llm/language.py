@@ -21,7 +21,8 @@ from civicgrid.llm.workers import held
 
 #: Longest run of bytes read at once; longer words are read in pieces.
 SPAN = 48
-REMEMBERED = 600_000
+#: Words a worker remembers: 48 MB at about 240 bytes for each.
+REMEMBERED = 200_000
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 

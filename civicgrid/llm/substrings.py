@@ -11,25 +11,26 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import LongType
 
-from civicgrid.llm.chunks import CHUNK, chunk_count, deal, extended, part_count
+from civicgrid.llm.chunks import CHUNK, chunk_count, deal, extended, load, part_count
+from civicgrid.llm.workers import release
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-#: Most quantiles taken of the ids to place documents in order.
-SLICES = 256
 
 
 def window_hashes(texts: list[str | None], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all windows, the document of each, and the number of words of each document."""
     digest = xxhash.xxh3_64_intdigest
-    digits = [[digest(w) for w in (t or "").encode("utf-8", "surrogatepass").split()] for t in texts]
+    digits = [np.fromiter(map(digest, (t or "").encode("utf-8", "surrogatepass").split()), np.uint64) for t in texts]
     sizes = np.fromiter(map(len, digits), np.int64, len(digits))
-    flat = np.fromiter((h for d in digits for h in d), np.uint64, int(sizes.sum()))
+    flat = np.concatenate(digits) if digits else np.zeros(0, np.uint64)
+    del digits
     owner = np.repeat(np.arange(len(texts)), sizes)
     if len(flat) < width:
         return flat[:0], owner[:0], sizes
@@ -66,25 +67,29 @@ def _cut(text: str, removed: np.ndarray) -> str:
     return "".join(kept) + text[at:]
 
 
-def place_by_id(docs: DataFrame, chunks: int) -> Column:
-    """A chunk number that never falls as ``doc_id`` rises, for chunks of about equal numbers of rows.
+def lowest_ids(docs: DataFrame, chunks: int) -> np.ndarray:
+    """The lowest ``doc_id`` of each chunk of neighbouring ids, for chunks that hold about equal loads.
 
-    Quantiles cut the ids into at most ``SLICES`` slices and each slice into
-    chunks of equal width, so gaps, outliers and hashed ids do no harm.  Rows
-    without id get negative numbers.
+    Spark samples the ids to cut them into ranges, each as often as its
+    document's load exceeds the mean, so gaps, clusters and long texts don't
+    matter.  The result has eight bytes for each chunk, not for each document.
     """
-    slices = min(chunks, SLICES)
-    per = -(-chunks // slices)
-    *lows, high = docs.agg(F.percentile_approx(
-        F.col("doc_id").cast("long"), [i / slices for i in range(slices + 1)])).first()[0] or [0, 0]
-    lows = sorted(set(lows))
-    widths = [float(max(1, b - a)) for a, b in zip(lows, [*lows[1:], high])]
-    at = F.greatest(F.lit(1), F.size(F.filter(F.lit(lows), lambda low: low <= F.col("doc_id"))))
-    # Doubles can't overflow, and rounding keeps their order.
-    share = (F.col("doc_id").cast("double") - F.element_at(F.lit(lows), at).cast("double")) / F.element_at(F.lit(widths), at)
-    within = F.greatest(F.lit(0), F.least(F.lit(per - 1), F.floor(share * per)))
+    ids = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), load().alias("load"))
+    mean = ids.agg(F.avg("load")).first()[0] or 1.0
+    spread = ids.select("id", F.explode(F.sequence(F.lit(0), F.floor(F.col("load") / mean).cast("int"))))
+    lows = spread.repartitionByRange(chunks, "id").groupBy(F.spark_partition_id()).agg(F.min("id").alias("low"))
+    return np.sort(np.array([row["low"] for row in lows.collect()], np.int64))
+
+
+def place_by_id(docs: DataFrame, chunks: int) -> Column:
+    """A chunk number that never falls as ``doc_id`` rises; rows without id get negative ones by their text."""
+    lows = lowest_ids(docs, chunks)
+
+    @F.pandas_udf("long")
+    def place(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(lows, ids.to_numpy(), "right"))
     return F.when(F.col("doc_id").isNull(), -1 - F.pmod(F.xxhash64("text"), F.lit(chunks))).otherwise(
-        (at - 1) * per + within).cast("long")
+        place(F.coalesce(F.col("doc_id").cast("long"), F.lit(0).cast("long"))))
 
 
 def remove_repeats(docs: DataFrame, width: int = 13) -> DataFrame:
@@ -106,6 +111,7 @@ def remove_repeats(docs: DataFrame, width: int = 13) -> DataFrame:
     dealt = deal(docs, place_by_id(docs, chunks), chunks)
 
     def ask(table: pa.Table) -> pa.Table:
+        release()
         chunk = table[CHUNK][0].as_py()
         hashes = np.unique(window_hashes(table["text"].to_pylist() if chunk >= 0 else [], width)[0])
         places, starts = np.unique(part_of(hashes, parts), return_index=True)

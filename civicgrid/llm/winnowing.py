@@ -9,15 +9,16 @@ of two, so hashes and minima over them are built by doubling.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from math import ceil
 
-from civicgrid.llm.chunks import chunk_count
-from civicgrid.llm.substrings import place_by_id
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 GRAM, WINDOW = 2, 4
 #: Modulus and base of the rolling hash; a hash and its position fit into one long.
 PRIME, RADIX = 2**31 - 1, 1_000_003
 LAST = 2**31 - 1
+#: Most quantiles taken of the ids to place documents in order.
+SLICES = 256
 
 
 def _pairs(values: str, step: int, combine) -> Column:
@@ -63,8 +64,15 @@ def positions(selected: str | Column) -> Column:
 
 
 def printed(selected: str | Column) -> Column:
-    """A fingerprint as text: 16 hex digits for each kept hash and its position."""
-    return F.array_join(F.transform(selected, lambda x: F.lpad(F.hex(x), 16, "0")), "")
+    """A fingerprint as text: 8 hex digits for each kept hash and one for its distance from the kept hash before it.
+
+    Every window keeps a hash, so no distance exceeds ``WINDOW``.
+    """
+    def one(x: Column, i: Column) -> Column:
+        before = F.when(i == 0, F.lit(LAST).cast("long")).otherwise(F.element_at(selected, F.greatest(i, F.lit(1))))
+        gap = (before - x).bitwiseAND(F.lit(2**32 - 1))
+        return F.concat(F.lpad(F.hex(F.shiftright(x, 32)), 8, "0"), F.hex(gap))
+    return F.array_join(F.transform(selected, one), "")
 
 
 def likeness(a: str, b: str) -> Column:
@@ -73,9 +81,30 @@ def likeness(a: str, b: str) -> Column:
     return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(shared / (F.size(a) + F.size(b) - shared))
 
 
+def place_by_id(docs: DataFrame, chunks: int) -> Column:
+    """A chunk number that never falls as ``doc_id`` rises, for chunks of about equal numbers of rows.
+
+    Quantiles cut the ids into at most ``SLICES`` slices and each slice into
+    chunks of equal width, so gaps, outliers and hashed ids do no harm.  Rows
+    without id get negative numbers.
+    """
+    slices = min(chunks, SLICES)
+    per = -(-chunks // slices)
+    *lows, high = docs.agg(F.percentile_approx(
+        F.col("doc_id").cast("long"), [i / slices for i in range(slices + 1)])).first()[0] or [0, 0]
+    lows = sorted(set(lows))
+    widths = [float(max(1, b - a)) for a, b in zip(lows, [*lows[1:], high])]
+    at = F.greatest(F.lit(1), F.size(F.filter(F.lit(lows), lambda low: low <= F.col("doc_id"))))
+    # Doubles can't overflow, and rounding keeps their order.
+    share = (F.col("doc_id").cast("double") - F.element_at(F.lit(lows), at).cast("double")) / F.element_at(F.lit(widths), at)
+    within = F.greatest(F.lit(0), F.least(F.lit(per - 1), F.floor(share * per)))
+    return F.when(F.col("doc_id").isNull(), -1 - F.pmod(F.xxhash64("text"), F.lit(chunks))).otherwise(
+        (at - 1) * per + within).cast("long")
+
+
 def bucket(docs: DataFrame, rows: int) -> Column:
     """Bucket of neighbouring ids, about ``rows`` of them, however far apart the ids are; rows without id come first."""
-    return F.when(F.col("doc_id").isNull(), F.lit(-1).cast("long")).otherwise(place_by_id(docs, chunk_count(docs, rows)))
+    return F.when(F.col("doc_id").isNull(), F.lit(-1).cast("long")).otherwise(place_by_id(docs, max(1, ceil(docs.count() / rows))))
 
 
 def with_next(docs: DataFrame, columns: list[str], rows_per_bucket: int = 1024) -> DataFrame:

@@ -99,11 +99,20 @@ def test_repeated_passages_match_plain_windows(docs, texts, no_docs):
     assert substrings.remove_repeats(no_docs).count() == 0
 
 
-def test_chunks_follow_ids_with_gaps_and_extremes(spark, monkeypatch):
-    monkeypatch.setattr(substrings, "SLICES", 4)
+def test_chunks_follow_ids_with_gaps_and_hold_equal_loads(spark):
+    ids = [-2**63, *range(3000), *range(10**12, 10**12 + 3000), 2**62 + 1, 2**62 + 2, 2**63 - 1]
+    docs = spark.createDataFrame([(i, "x" * (20_000 if 500 <= i < 550 else 10)) for i in ids], "doc_id long, text string")
+    rows = docs.select("doc_id", substrings.load().alias("load"), substrings.place_by_id(docs, 20).alias("at")).orderBy("doc_id").toPandas()
+    loads = rows.groupby("at")["load"].sum()
+    assert rows["at"].is_monotonic_increasing and rows["at"].min() >= 0
+    assert len(loads) >= 15 and loads.max() <= 2 * rows["load"].sum() / 20
+
+
+def test_buckets_follow_ids_with_gaps_and_extremes(spark, monkeypatch):
+    monkeypatch.setattr(winnowing, "SLICES", 4)
     ids = [-2**63, *range(1000), *range(10**12, 10**12 + 1000), 2**63 - 1]
     docs = spark.createDataFrame([(i, "") for i in ids], "doc_id long, text string")
-    placed = docs.select("doc_id", substrings.place_by_id(docs, 20).alias("at")).orderBy("doc_id").toPandas()["at"]
+    placed = docs.select("doc_id", winnowing.place_by_id(docs, 20).alias("at")).orderBy("doc_id").toPandas()["at"]
     assert placed.is_monotonic_increasing and placed.min() >= 0 and placed.value_counts().max() <= 600
 
 
@@ -143,16 +152,31 @@ def test_next_document_of_sparse_ids(spark):
     assert found == {f"t{i}": f"t{n}" for i, n in zip(ids, ids[1:] + ids[:1])}
 
 
-def test_smallest_hash_of_each_window_is_kept_rightmost(spark):
-    words = ["a", "b", "c", "d"] * 12 + ["e", "f"]
-    row = winnowing.with_selected(spark.createDataFrame([(" ".join(words),)], "text string"), "text", "s").select(
-        winnowing.hashes("s").alias("h"), winnowing.positions("s").alias("p"),
-        F.transform("s", lambda x: F.shiftright(x, 32)).alias("each")).first()
-    count = len(words) - winnowing.GRAM + 1
-    assert all(any(k <= p < k + winnowing.WINDOW for p in row.p) for k in range(count - winnowing.WINDOW + 1))
-    by_gram = {}
-    for p, h in zip(row.p, row.each):
-        assert by_gram.setdefault(tuple(words[p:p + 4]), h) == h
+def plain_winnowing(text):
+    """``(position, hash)`` of each kept hash, taken window by window."""
+    words = [h % winnowing.PRIME for h in (
+        xxhash.xxh64_intdigest(w.encode(), 42) - (1 << 64) * (xxhash.xxh64_intdigest(w.encode(), 42) >> 63) for w in WORD.findall(text))]
+    grams = [(a * winnowing.RADIX + b) % winnowing.PRIME for a, b in zip(words, words[1:])]
+    kept = []
+    for k in range(max(1, len(grams) - winnowing.WINDOW + 1)):
+        window = grams[k:k + winnowing.WINDOW]
+        at = max(i for i, h in enumerate(window) if h == min(window)) + k
+        if (at, grams[at]) not in kept:
+            kept.append((at, grams[at]))
+    return kept
+
+
+def test_fingerprints_match_plain_winnowing(spark):
+    draw = random.Random(8)
+    texts = [" ".join(draw.choice("abcd") for _ in range(n)) for n in (2, 3, 4, 5, 6, 9, 40, 200)] + ["a " * 50]
+    frame = winnowing.with_selected(spark.createDataFrame([(t,) for t in texts], "text string"), "text", "s").select(
+        "text", winnowing.positions("s").alias("p"), F.transform("s", lambda x: F.shiftright(x, 32)).alias("h"),
+        winnowing.printed("s").alias("printed"))
+    for row in frame.collect():
+        expected = plain_winnowing(row.text)
+        assert list(zip(row.p, row.h)) == expected
+        gaps = [p - q for (p, _), q in zip(expected, [0, *(p for p, _ in expected)])]
+        assert row.printed == "".join(f"{h:08x}{gap:x}" for (_, h), gap in zip(expected, gaps)).upper()
 
 
 def test_embeddings_match_all_pairs(spark):
