@@ -14,6 +14,7 @@ import json
 import os
 import re
 from array import array
+from itertools import chain
 
 import pyarrow as pa
 import regex
@@ -38,31 +39,37 @@ def merge(symbols: list[int], ranks: dict[tuple[int, int], int], made: list[int]
     if count < 2:
         return symbols
     size = 1 << (count - 2).bit_length()
-    tree, rank_of = [NONE] * (2 * size), ranks.get
-    for i, pair in enumerate(zip(symbols, symbols[1:])):
-        tree[size + i] = rank_of(pair, NONE) | i
-    for i in range(size - 1, 0, -1):
-        left, right = tree[2 * i], tree[2 * i + 1]
-        tree[i] = left if left < right else right
+    rank_of = ranks.get
+    level = [rank_of(pair, NONE) | i for i, pair in enumerate(zip(symbols, symbols[1:]))] + [NONE] * (size + 1 - count)
+    levels = [level]
+    while len(level) > 1:
+        level = list(map(min, level[::2], level[1::2]))
+        levels.append(level)
+    tree = [NONE, *chain.from_iterable(reversed(levels))]
     after, before = list(range(1, count + 1)), list(range(-1, count - 1))
     while (first := tree[1]) < NONE:
         i = first & (1 << PLACE) - 1
         gone = after[i]
-        symbols[i], symbols[gone] = made[first >> PLACE], -1
+        symbols[i], symbols[gone] = merged, _ = made[first >> PLACE], -1
         after[i] = follower = after[gone]
-        changed = [(i, NONE)]
         if follower < count:
             before[follower] = i
-            changed = [(gone, NONE), (i, rank_of((symbols[i], symbols[follower]), NONE) | i)]
-        if (leader := before[i]) >= 0:
-            changed.append((leader, rank_of((symbols[leader], symbols[i]), NONE) | leader))
+            changed = [(gone, NONE), (i, rank_of((merged, symbols[follower]), NONE) | i)]
+        else:
+            changed = [(i, NONE)]
+        leader = before[i]
+        if leader >= 0:
+            changed.append((leader, rank_of((symbols[leader], merged), NONE) | leader))
         for leaf, value in changed:
             leaf += size
+            if tree[leaf] >= NONE <= value:
+                continue
             tree[leaf] = value
             while leaf > 1:
                 beside = tree[leaf ^ 1]
                 leaf >>= 1
-                value = value if value < beside else beside
+                if beside < value:
+                    value = beside
                 if tree[leaf] == value:
                     break
                 tree[leaf] = value
@@ -95,7 +102,7 @@ class Codec:
         self.added = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.cut = re.compile("(" + "|".join(map(re.escape, self.added)) + ")").split if self.added else lambda text: [text]
         self.names = {i: token for token, i in (vocabulary | self.added).items()}
-        self.known = Memo(self._part, limit=48 << 20)
+        self.known = Memo(self._part, limit=128 << 20)
 
     def _part(self, part: str) -> bytes:
         *first, last = part.encode()

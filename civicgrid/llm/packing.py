@@ -20,12 +20,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
-from civicgrid.llm.workers import Memo, held
+from civicgrid.llm.workers import held
 from civicgrid.session import materialize
 
 PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long, full boolean"
-#: Leftovers merged by one task.
-MERGED = 256
+#: Words whose ids a worker remembers, about 80 MB, and leftovers merged by one task.
+REMEMBERED, MERGED = 500_000, 256
 #: Partitions and sequences that one level of merging can number.
 PARTITION_BITS, SEQUENCE_BITS = 24, 32
 
@@ -48,7 +48,7 @@ class WordIds:
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         self.letters = {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
-        self.known = Memo(self._encode, limit=48 << 20)
+        self.known: dict[str, bytes] = {}
 
     def _encode(self, word: str) -> bytes:
         if self.plain.fullmatch(word) and "<|" not in word:
@@ -59,7 +59,13 @@ class WordIds:
         return np.array(ids, "<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
-        return b"".join(map(self.known.__getitem__, text.replace("\n", " ").split(" ")))
+        known = self.known
+        if len(known) > REMEMBERED:
+            known.clear()
+        words = text.replace("\n", " ").split(" ")
+        for word in set(words).difference(known):
+            known[word] = self._encode(word)
+        return b"".join(map(known.__getitem__, words))
 
 
 def word_ids(path: str) -> WordIds:
