@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from civicgrid.functions.text import code_prefix, romanised_key, widen_code
+from civicgrid.session import materialize
 
 
 def registry_district_keys(registry: DataFrame) -> DataFrame:
@@ -47,6 +48,33 @@ def resolve_units(df: DataFrame, registry: DataFrame, district_en: str = "distri
     }).drop("_dkey", "_ukey", "_district", "_matches", "_code", "_unit")
 
 
+def suggest_units(pairs: DataFrame, registry: DataFrame) -> DataFrame:
+    """``pairs(district_en, unit_en)`` with the registry unit spelled most like each, however far off it is.
+
+    Normal forms are compared by edit distance.  Of equally near units those
+    of the named district come first, then the lowest code.  Names can't be
+    nearer than their lengths differ, so each round compares only names of
+    about equal length and ends the search for all pairs whose best unit is nearer than
+    any left out; the rest widen their reach.
+    """
+    left = pairs.withColumns({"_dkey": romanised_key("district_en"), "_ukey": romanised_key("unit_en")}).join(
+        registry_district_keys(registry), "_dkey", "left").withColumn("_size", F.length("_ukey"))
+    left = materialize(left.select("district_en", "unit_en", "_district", "_ukey", "_size"), "names")
+    units = registry.where(F.col("unit_en").isNotNull()).select("unit_code", "district", "unit", romanised_key("unit_en").alias("_key"))
+    units = units.withColumn("_length", F.length("_key"))
+    longest = max(df.agg(F.max(c)).first()[0] or 0 for df, c in ((left, "_size"), (units, "_length")))
+    found, reach = None, 1
+    while found is None or reach < 4 * longest and left.take(1):
+        lengths = F.explode(F.sequence(F.col("_size") - reach, F.col("_size") + reach))
+        best = left.withColumn("_length", lengths).join(units, "_length").groupBy("district_en", "unit_en").agg(F.min(F.struct(
+            F.levenshtein("_ukey", "_key").alias("distance"), F.coalesce(F.col("district") != F.col("_district"), F.lit(True)).alias("elsewhere"),
+            "unit_code", "district", "unit")).alias("best"))
+        near = materialize(best.where(F.col("best.distance") <= reach), "suggested")
+        found = near if found is None else found.unionByName(near)
+        left, reach = left.join(near, ["district_en", "unit_en"], "left_anti"), 4 * reach
+    return found.select("district_en", "unit_en", "best.unit_code", "best.district", "best.unit", "best.distance")
+
+
 def audit_hierarchy(pairs: DataFrame, registry: DataFrame) -> DataFrame:
     """Romanised (district, unit) pairs whose unit exists in the registry only in other districts."""
     keyed = pairs.withColumns({"_dkey": romanised_key("district_en"), "_ukey": romanised_key("unit_en")})

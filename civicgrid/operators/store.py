@@ -18,7 +18,7 @@ from civicgrid.operators.cleaning import keep_first, keep_last
 
 KEY = ["layer", "unit_code", "year", "month"]
 COLUMNS = ["layer", "unit_code", "unit", "district", "year", "month", "score", "grade"]
-# Internal column: the delivery record number a row came from (safety rows rank above every delivery).
+# Internal column: the delivery record number a row came from (computed rows rank above every delivery).
 VERSION = "record_no"
 SAFETY_VERSION = 2**62
 
@@ -74,6 +74,21 @@ def health_names(rows: DataFrame) -> DataFrame:
                         F.col("unit").alias("health_unit"), F.col("district").alias("health_district"))
 
 
+def computed_health(panel: DataFrame) -> DataFrame:
+    """Health rows of the score table from the monthly risk panel; grade 1 stays the safest."""
+    return panel.where(F.col("score_int").isNotNull()).select(
+        F.lit("health").alias("layer"), "unit_code", "unit", "district", "year", "month",
+        (F.lit(100) - F.col("score_int")).cast("int").alias("score"), F.col("grade").cast("int").alias("grade"),
+        F.lit(SAFETY_VERSION).cast("long").alias(VERSION))
+
+
+def earliest_names(health: DataFrame) -> DataFrame:
+    """Unit and district of each code's earliest health row; deliveries that follow don't rename it."""
+    first = keep_first(health.select("unit_code", "year", "month", "unit", "district"), ["unit_code"], ["year", "month"])
+    return first.select("unit_code", F.lit(-1).cast("long").alias("name_record"),
+                        F.col("unit").alias("health_unit"), F.col("district").alias("health_district"))
+
+
 def _score_column() -> Column:
     truncated = F.col("score").cast("long").cast("int")
     rounded = F.bround(F.col("score"), 0).cast("int")

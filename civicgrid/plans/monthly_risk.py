@@ -73,6 +73,16 @@ def resolve_reading_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.resolve_units(pairs, registry).select("district_en", "unit_en", "district", "unit_code", "unit")
 
 
+def suggest_unit_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names in the readings that resolve to no unit, the readings they cost, and the unit spelled most like each."""
+    registry = read_table(spark, data_dir, "unit_registry")
+    pairs = read_table(spark, data_dir, "risk_readings").where(F.col("unit_en").isNotNull()).groupBy("district_en", "unit_en").agg(
+        F.count(F.lit(1)).alias("readings"))
+    lost = materialize(regions.resolve_units(pairs, registry).where(F.col("unit_code").isNull()).select(*pairs.columns), "unresolved")
+    return lost.join(regions.suggest_units(lost.drop("readings"), registry), ["district_en", "unit_en"]).select(
+        *pairs.columns, "unit_code", "district", "unit", "distance")
+
+
 def audit_unit_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     r = read_table(spark, data_dir, "risk_readings")
     registry = read_table(spark, data_dir, "unit_registry")

@@ -10,6 +10,7 @@ from civicgrid.operators import lookup, regions
 from civicgrid.operators.cleaning import keep_first
 from civicgrid.operators.reports import annual_scorecard
 from civicgrid.operators import store as S
+from civicgrid.plans import monthly_risk
 from civicgrid.session import job_dir
 from civicgrid.sources.tables import read_table
 from civicgrid.sources.versioned import VersionedTable
@@ -57,6 +58,11 @@ class ScoreStore:
             self.applied.write(new if done is None else done.unionByName(new))
         return True
 
+    def replace(self, rows: DataFrame, names: DataFrame) -> None:
+        """Make ``rows`` the whole table; what earlier loads left and a rebuild doesn't make is gone."""
+        self.names.write(names)
+        self.table.write(rows.select(*S.COLUMNS, S.VERSION))
+
     def read(self) -> DataFrame:
         return self.table.read_or_empty().select(*S.COLUMNS)
 
@@ -77,6 +83,27 @@ def load_score_layers(spark: SparkSession, data_dir: str, out_root: str | None =
     return store.read()
 
 
+def publish_city_scores(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Rebuild the served score table from raw readings and deliveries, and return it.
+
+    Health scores come from the monthly panel, those delivered are left out.  The
+    other delivered layers and annual safety follow, named after the earliest
+    health row of each unit.  Rejected rows are counted beside the table.
+    """
+    root = out_root or job_dir(spark, "city_scores")
+    panel = monthly_risk.monthly_risk_panel(spark, data_dir, root)
+    scores = read_table(spark, data_dir, "layer_scores")
+    health = S.computed_health(panel)
+    names = S.earliest_names(health)
+    delivered = S.delivered(scores).where(F.col("layer") != "health")
+    rows = health.unionByName(S.latest_per_key(S.conform(delivered, names))).unionByName(
+        S.safety_rows(names, read_table(spark, data_dir, "safety_annual")))
+    store = ScoreStore(spark, root)
+    store.replace(rows, names)
+    VersionedTable(spark, f"{root}/rejected").write(S.rejected_counts(scores))
+    return store.read()
+
+
 def score_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that each delivery batch added, changed, repeated or had rejected, per layer."""
     return S.delivery_report(read_table(spark, data_dir, "layer_scores"))

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicgrid import rules
-from civicgrid.plans import monthly_risk, sensors
+from civicgrid.operators import regions
+from civicgrid.plans import monthly_risk, score_layers, sensors
 from civicgrid.sources.tables import read_table
 from civicgrid.sources.versioned import VersionedTable
 
@@ -93,3 +94,39 @@ def test_health_layer_is_a_delivery_the_score_table_loads(spark, tiny, scratch):
     store = ScoreStore(spark, f"{scratch}/scores")
     store.load(monthly_risk.health_delivery(layer))
     assert store.read().where("layer = 'health'").count() == layer.count() > 0
+
+
+def test_city_scores_are_rebuilt_whole(spark, odd, scratch):
+    store = score_layers.ScoreStore(spark, scratch)
+    stale = spark.createDataFrame([("health", 1, "x", "y", 1999, 1, 5, 1, 7)], score_layers.TABLE_SCHEMA)
+    store.table.write(stale)
+    published = score_layers.publish_city_scores(spark, odd, out_root=scratch)
+    rows = {tuple(r) for r in published.collect()}
+    panel = VersionedTable(spark, f"{scratch}/panel").read()
+    health = {tuple(r) for r in panel.where("score_int is not null").selectExpr(
+        "'health'", "unit_code", "unit", "district", "year", "month", "cast(100 - score_int as int)", "cast(grade as int)").collect()}
+    assert {r for r in rows if r[0] == "health"} == health and published.count() == len(rows)
+    assert len({(r[0], r[1], r[4], r[5]) for r in rows}) == len(rows)
+
+    names = {}
+    for _, code, unit, district, year, month, *_ in sorted(health, key=lambda r: r[4:6]):
+        names.setdefault(code, (unit, district))
+    loaded = {tuple(r) for r in score_layers.load_score_layers(spark, odd).collect()}
+    assert {r for r in rows if r[0] in ("comfort", "hvac")} == {r for r in loaded if r[0] in ("comfort", "hvac")}
+    assert {r for r in rows if r[0] == "expenses"} == {
+        (*r[:2], *names.get(r[1], ("", "")), *r[4:]) for r in loaded if r[0] == "expenses"}
+    assert {(r[1], *r[2:4]) for r in rows if r[0] == "safety"} == {(c, *n) for c, n in names.items()}
+    rejected = VersionedTable(spark, f"{scratch}/rejected").read()
+    assert rejected.count() == 0 or rejected.agg(F.min("rejected")).first()[0] > 0
+    assert {tuple(r) for r in score_layers.publish_city_scores(spark, odd, out_root=scratch).collect()} == rows
+
+
+def test_every_name_gets_the_nearest_unit(spark):
+    registry = spark.createDataFrame(
+        [(2, "나구", "Na-gu", "가동", "Gaonnarae-dong"), (1, "가구", "Ga-gu", "가동", "Gaonnarae-dong"), (3, "가구", "Ga-gu", "다동", None),
+         (4, "가구", "Ga-gu", "라동", "Ra")], "unit_code long, district string, district_en string, unit string, unit_en string")
+    pairs = spark.createDataFrame([("Na-gu", "Gaonarae-dong"), ("?", "gaonnaraedon"), ("Ga-gu", "(x)"), ("Ga-gu", "y" * 60)],
+                                  "district_en string, unit_en string")
+    found = {r.unit_en: (r.unit_code, r.distance) for r in regions.suggest_units(pairs, registry).collect()}
+    assert found == {"Gaonarae-dong": (2, 1), "gaonnaraedon": (1, 1), "(x)": (4, 2), "y" * 60: (1, 60)}
+    assert regions.suggest_units(pairs.where("false"), registry).count() == 0
