@@ -27,6 +27,7 @@ from civicgrid.llm.workers import Memo, held
 
 #: A leaf without a merge; positions take the lower bits of the others.
 NONE, PLACE = 1 << 62, 40
+_BEYOND_LATIN = re.compile("[^\x00-\u024f]").search
 
 
 def merge(symbols: list[int], ranks: dict[tuple[int, int], int], made: list[int]) -> list[int]:
@@ -90,7 +91,9 @@ class Codec:
         if not (split["invert"] and split["behavior"] == "Removed" and byte_level["type"] == "ByteLevel"):
             raise ValueError(f"{path} splits texts in a way that is not supported")
         self.matches = regex.compile(split["pattern"]["Regex"]).findall
-        self.normalize = Tokenizer.from_file(path).normalizer.normalize_str
+        self.normalizer = Tokenizer.from_file(path).normalizer
+        steps = parts["normalizer"]["normalizers"]
+        self.lowers = [s["type"] for s in steps] == ["NFC", "Replace", "Lowercase"] and steps[1]["pattern"] == {"Regex": r"\s+"}
         vocabulary, end = parts["model"]["vocab"], parts["model"]["end_of_word_suffix"]
         # Printable bytes stand for themselves, the others for the letters from 256 on.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -102,12 +105,19 @@ class Codec:
         self.added = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.cut = re.compile("(" + "|".join(map(re.escape, self.added)) + ")").split if self.added else lambda text: [text]
         self.names = {i: token for token, i in (vocabulary | self.added).items()}
-        self.known = Memo(self._part, limit=128 << 20)
+        self.known = Memo(self._part, limit=256 << 20)
 
     def _part(self, part: str) -> bytes:
         *first, last = part.encode()
         return array("I", merge([*map(self.inner.__getitem__, first), self.last[last]], self.ranks, self.made)).tobytes()
 
+    def normalize(self, text: str) -> str:
+        """The text as the file's normaliser leaves it, but for white space, which no match holds.
+
+        Up to U+024F there is nothing to compose, and letters have their lower case wherever they stand.
+        """
+        return text.lower() if self.lowers and not _BEYOND_LATIN(text) else self.normalizer.normalize_str(text)
+
     def encode(self, text: str | None) -> bytes:
         return b"".join(
             self.added[piece].to_bytes(4, "little") if piece in self.added else

@@ -20,7 +20,7 @@ def words_file(tokenizers):
 def test_ids_and_decoded_text_equal_the_library(spark, docs, texts, no_docs, words_file):
     library = Tokenizer.from_file(words_file)
     draw = random.Random(4)
-    odd = ["a<|endoftext|>B <|startoftext|>", "été ẞ İ", "\x00\x85 x", "aaaaaaa'll 12²", "",
+    odd = ["".join(map(chr, range(0x250))) + " A\x85B\xa0C\x1cD", "a<|endoftext|>B <|startoftext|>", "été ẞ İ", "\x00\x85 x", "aaaaaaa'll 12²", "",
            "".join(draw.choice("abcdefgh") for _ in range(50_000))]
     rows = texts + [(100 + i, t) for i, t in enumerate(odd)]
     table = spark.createDataFrame([(i, t, "old") for i, t in rows], "doc_id long, text string, ids string")
