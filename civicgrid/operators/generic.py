@@ -50,22 +50,36 @@ def patch_values(df: DataFrame, key: str, patches: Mapping[object, Mapping[str,
     return df.withColumns(out)
 
 
-def merge_outer(frames: list[DataFrame], on: list[str]) -> DataFrame:
-    """Full outer join of several tables on the same keys."""
-    return reduce(lambda a, b: a.join(b, on=on, how="full"), frames)
+def merge_outer(frames: Mapping[str, DataFrame], on: list[str], missing: str = "missing") -> DataFrame:
+    """Full outer join of named tables on the same keys, by one aggregation over the rows of all.
+
+    Returns the keys, every table's other columns (null where it lacks the
+    key) and ``missing``, the names of the tables without the key, in their
+    order here.  Null keys match each other.  A table should hold a key once;
+    of repeated ones each column keeps its largest value.  No two tables may
+    share a column beside the keys.
+    """
+    columns = [c for f in frames.values() for c in f.columns if c not in on]
+    if len(set(columns)) < len(columns):
+        raise ValueError(f"tables share columns beside {on}: {sorted(columns)}")
+    tagged = append(*[f.withColumn("__table", F.lit(name)) for name, f in frames.items()])
+    merged = tagged.groupBy(*on).agg(F.collect_set("__table").alias("__table"), *[F.max(c).alias(c) for c in columns])
+    names = F.array(*map(F.lit, frames))
+    return merged.select(*on, *columns, F.array_except(names, "__table").alias(missing))
 
 
 def map_lookup(df: DataFrame, col: str, mapping: DataFrame | Mapping[str, str], out: str,
                key: str = "key", value: str = "value") -> DataFrame:
     """Strict translation: unmapped values become null.
 
-    A literal mapping becomes a map expression; a table mapping is joined
-    (the last duplicate key wins is the caller's order, so pass unique keys).
+    A literal mapping becomes a map expression.  A table mapping is joined;
+    of several values of one key the largest is taken, so that no row of
+    ``df`` is repeated.
     """
     if isinstance(mapping, Mapping):
         m = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
         return df.withColumn(out, F.try_element_at(m, F.col(col)))
-    lookup = mapping.select(F.col(key).alias("_k"), F.col(value).alias(out))
+    lookup = mapping.groupBy(F.col(key).alias("_k")).agg(F.max(value).alias(out))
     return df.join(lookup, df[col] == lookup["_k"], "left").drop("_k")
 
 

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from civicgrid.operators.ordering import in_ranges, quantiles
 from civicgrid.session import materialize
 
 _UNBOUNDED = Window.unboundedPreceding
@@ -104,65 +105,50 @@ def interpolate_linear(df: DataFrame, key: str, order_by: list[str], cols: list[
     return y.withColumns(filled).select(*original)
 
 
-def fill_by_median(df: DataFrame, cols: list[str], district: str = "district", unit: str = "unit",
-                   materialize_stats: bool = True) -> DataFrame:
+def interpolate_long_series(df: DataFrame, key: str, order_by: list[str], cols: list[str],
+                            direction: str = "both") -> DataFrame:
+    """``interpolate_linear`` for series of any length: its blocks are ranges of about equally many rows.
+
+    ``df`` is computed once and written; a series that holds a large share of
+    all rows is spread over as many tasks as its rows need.
+    """
+    placed = in_ranges(df, [key, *[F.col(c).asc_nulls_last() for c in order_by]], "_range")
+    return interpolate_linear(placed, key, order_by, cols, direction, block=F.col("_range").cast("long")).drop("_range")
+
+
+def fill_by_median(df: DataFrame, cols: list[str], district: str = "district", unit: str = "unit") -> DataFrame:
     """Fill nulls with the (district, unit) median, then the district median, then the overall one.
 
-    Each level sees the values filled by the level before.  Instead of
-    materialising the table after every level, the later medians are taken
-    over weighted value lists: a level's median is the exact percentile of
-    the original values plus each earlier fill value weighted by the number
-    of nulls it filled (``percentile`` with a frequency).  The big table is
-    joined only once, at the end, to three small median tables.  Exact
-    percentiles aggregate partially as value->count maps, so a hot group
-    costs memory by distinct values, not rows.
-
-    The unit and district median tables (one row per unit or district) feed
-    several later steps; with ``materialize_stats`` they are written once to
-    the shared folder instead of being recomputed by each of them.
+    Each level sees the values filled by the level before.  Rows are counted
+    once per measure, district, unit and value; every level takes its medians
+    from these counts, in which an earlier fill counts as often as it filled a
+    null.  The table itself is joined once, at the end, to the medians of
+    units and districts.
     """
-    def keep(stats: DataFrame, label: str) -> DataFrame:
-        return materialize(stats, label) if materialize_stats else stats
-
-    keyed = F.col(district).isNotNull() & F.col(unit).isNotNull()
-
-    unit_stats = keep(df.where(keyed).groupBy(district, unit).agg(
-        *[F.median(c).alias(f"_u_{c}") for c in cols],
-        *[F.count_if(F.col(c).isNull()).alias(f"_un_{c}") for c in cols],
-    ), "unit_medians")
-
-    # District level: original values of the district's rows, plus each unit median once per null it filled.
-    originals_d = df.where(F.col(district).isNotNull()).select(
-        district,
-        *[F.col(c).alias(f"_v_{c}") for c in cols],
-        *[F.lit(1).cast("long").alias(f"_w_{c}") for c in cols],
-        *[F.when(F.col(c).isNull(), 1).otherwise(0).cast("long").alias(f"_left_{c}") for c in cols],
-    )
-    unit_fills = unit_stats.select(
-        district,
-        *[F.col(f"_u_{c}").alias(f"_v_{c}") for c in cols],
-        *[F.col(f"_un_{c}").cast("long").alias(f"_w_{c}") for c in cols],
-        *[F.when(F.col(f"_u_{c}").isNotNull(), -F.col(f"_un_{c}")).otherwise(0).cast("long").alias(f"_left_{c}") for c in cols],
-    )
-    district_stats = keep(originals_d.unionByName(unit_fills).groupBy(district).agg(
-        *[F.percentile(F.col(f"_v_{c}"), F.lit(0.5), F.col(f"_w_{c}")).alias(f"_d_{c}") for c in cols],
-        *[F.sum(f"_left_{c}").alias(f"_dn_{c}") for c in cols],
-    ), "district_medians")
-
-    # Overall level: every original value, unit fills, and district fills of the nulls units left.
-    originals_g = df.select(*[F.col(c).alias(f"_v_{c}") for c in cols],
-                            *[F.lit(1).cast("long").alias(f"_w_{c}") for c in cols])
-    unit_fills_g = unit_fills.select(*[f"_v_{c}" for c in cols], *[f"_w_{c}" for c in cols])
-    district_fills_g = district_stats.select(
-        *[F.col(f"_d_{c}").alias(f"_v_{c}") for c in cols],
-        *[F.col(f"_dn_{c}").cast("long").alias(f"_w_{c}") for c in cols],
-    )
-    overall = originals_g.unionByName(unit_fills_g).unionByName(district_fills_g).agg(
-        *[F.percentile(F.col(f"_v_{c}"), F.lit(0.5), F.col(f"_w_{c}")).alias(f"_g_{c}") for c in cols])
-
-    out = (df.join(unit_stats.drop(*[f"_un_{c}" for c in cols]), on=[district, unit], how="left")
-             .join(district_stats.drop(*[f"_dn_{c}" for c in cols]), on=[district], how="left")
-             .crossJoin(F.broadcast(overall)))
+    place = ["measure", district, unit]
+    measures = F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+                                   for c in cols])).alias("m")
+    counts = materialize(df.select(district, unit, measures).groupBy("m.measure", district, unit, "m.value").agg(
+        F.count(F.lit(1)).alias("n")), "value_counts")
+    known, gaps = counts.where(F.col("value").isNotNull()), counts.where(F.col("value").isNull()).drop("value")
+
+    def medians(values: DataFrame, keys: list[str], name: str) -> DataFrame:
+        found = quantiles(values.dropna(subset=keys), keys, F.col("value"), [0.5], ["value"], F.col("n"))
+        return materialize(found.drop("n"), name)
+
+    of_unit = medians(known, place, "unit_medians")
+    tried = gaps.join(of_unit, on=place, how="left")
+    known = known.unionByName(tried.where(F.col("value").isNotNull()))
+    of_district = medians(known, place[:2], "district_medians")
+    tried = tried.where(F.col("value").isNull()).drop("value").join(of_district, on=place[:2], how="left")
+    overall = medians(known.unionByName(tried.where(F.col("value").isNotNull())), place[:1], "overall_medians")
+
+    def wide(found: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+        return found.groupBy(*keys).agg(*[F.max(F.when(F.col("measure") == c, F.col("value"))).alias(prefix + c) for c in cols])
+
+    out = (df.join(wide(of_unit, [district, unit], "_u_"), on=[district, unit], how="left")
+             .join(wide(of_district, [district], "_d_"), on=[district], how="left")
+             .crossJoin(F.broadcast(wide(overall, [], "_g_"))))
     return out.withColumns({
         c: F.coalesce(F.col(c), F.col(f"_u_{c}"), F.col(f"_d_{c}"), F.col(f"_g_{c}")) for c in cols
     }).select(*df.columns)

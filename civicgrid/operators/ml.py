@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from civicgrid import rules
+from civicgrid.operators.ordering import values_at
 
 
 def stratified_split(df: DataFrame, label: str, keys: list[str],
@@ -15,16 +16,17 @@ def stratified_split(df: DataFrame, label: str, keys: list[str],
     """Add ``split`` = 'test' for floor(fraction x n) rows of each label (at least one from n >= min rows).
 
     Rows are taken in a seeded hash order of the keys, so the same rows and
-    seed give the same split on every run and cluster layout.
+    seed give the same split on every run and cluster layout.  Each label's
+    last test row is looked up and every row compared with it.
     """
-    order = F.xxhash64(F.lit(params.seed), *[F.col(k) for k in keys])
-    w = Window.partitionBy(label).orderBy(order, *keys)
-    n = F.count(F.lit(1)).over(Window.partitionBy(label))
-    n_test = F.floor(n * F.lit(params.test_fraction))
-    n_test = F.when((n >= params.min_rows_for_test) & (n_test < 1), F.lit(1)).otherwise(n_test)
-    ranked = df.withColumns({"_pos": F.row_number().over(w), "_ntest": n_test})
-    return ranked.withColumn("split", F.when(F.col("_pos") <= F.col("_ntest"), F.lit("test"))
-                             .otherwise(F.lit("train"))).drop("_pos", "_ntest")
+    place = F.struct(F.xxhash64(F.lit(params.seed), *keys).alias("hash"), *keys)
+
+    def last_test_row(n: Column) -> Column:
+        n_test = F.floor(n * F.lit(params.test_fraction))
+        return F.array(F.when((n >= params.min_rows_for_test) & (n_test < 1), F.lit(1)).otherwise(n_test) - 1)
+    last = values_at(df, [label], place, last_test_row).select(F.col(label).alias("_label"), F.col("found")[0].alias("_last"))
+    return df.join(last, df[label].eqNullSafe(F.col("_label")), "left").withColumn(
+        "split", F.when(place <= F.col("_last"), F.lit("test")).otherwise(F.lit("train"))).drop("_label", "_last")
 
 
 def train_forest(train: DataFrame, features: list[str], label: str,

@@ -4,24 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from civicgrid.operators.ordering import quantiles
+from civicgrid.session import materialize
+
 
 def describe(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """n, mean, sample std (null below 2 values), min, interpolated quartiles, max per group."""
+    """n, mean, sample std (null below 2 values), min, interpolated quartiles, max per group of non-null keys."""
     v = F.col(value)
-    q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    df = materialize(df.dropna(subset=keys).select(*keys, value), "described")
     out = df.groupBy(*keys).agg(
         F.count(v).alias("n"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).cast("double").alias("min"),
-        q.alias("_q"),
         F.max(v).cast("double").alias("max"),
     )
-    return out.select(*keys, "n", "mean",
-                      F.when(F.col("n") >= 2, F.col("std")).alias("std"),
-                      "min",
-                      F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"),
-                      "max")
+    quartiles = quantiles(df, keys, v, [0.25, 0.5, 0.75], ["p25", "p50", "p75"]).drop("n")
+    return out.join(quartiles, on=keys, how="left").select(
+        *keys, "n", "mean", F.when(F.col("n") >= 2, F.col("std")).alias("std"), "min", "p25", "p50", "p75", "max")
 
 
 def quantile_cuts(df: DataFrame, value: str, probs: tuple[float, ...], names: list[str]) -> DataFrame:

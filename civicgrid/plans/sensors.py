@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from civicgrid import rules
 from civicgrid.functions.time import calendar_columns
 from civicgrid.operators import cleaning, impute, stats
-from civicgrid.operators.ordering import number_rows
+from civicgrid.operators.ordering import number_rows, quantiles
 from civicgrid.session import job_dir, materialize
 from civicgrid.sources import sensor
 from civicgrid.sources.tables import read_table
@@ -55,8 +55,7 @@ def null_out_of_range_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def interpolate_sensor_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = list(rules.SENSOR_MEAN_MEASURES)
     readings = _readings(spark, data_dir, "record_no", "serial", "ts", *cols)
-    return impute.interpolate_linear(readings, "serial", ["ts", "record_no"], cols,
-                                     direction="both", block=impute.time_blocks("ts", hours=24))
+    return impute.interpolate_long_series(readings, "serial", ["ts", "record_no"], cols)
 
 
 def fill_sensor_by_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,8 +150,7 @@ def clean_sensor_rows(readings: DataFrame, profile: DataFrame) -> DataFrame:
     kept_ids = ("record_no", "serial", "ts", "zone_type", "district", "unit")
     ranged = cleaning.null_out_of_range(cleaning.drop_sparse_columns(readings, profile, keep=kept_ids))
     means = [c for c in rules.SENSOR_MEAN_MEASURES if c in ranged.columns]
-    interpolated = impute.interpolate_linear(ranged, "serial", ["ts", "record_no"], means,
-                                             direction="both", block=impute.time_blocks("ts", hours=24))
+    interpolated = impute.interpolate_long_series(ranged, "serial", ["ts", "record_no"], means)
     filled = impute.fill_by_median(materialize(interpolated, "interpolated_readings"), means)
     keyed = _keyed(filled)
     return keyed.withColumns(calendar_columns("ts"))
@@ -198,14 +196,15 @@ def sensor_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     late_share, and the exact median delay in minutes.  Delays are counted
     in microseconds between the zone-less times, so no time zone enters.
     """
+    keys = ["district", "year", "month"]
     readings = _readings(spark, data_dir, "record_no", "district", "ts", "collected_at").where(
         F.col("district").isNotNull())
-    delay = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("collected_at"))
-    late = F.col("collected_at") > F.timestamp_add("HOUR", F.lit(24), F.col("ts"))
-    out = readings.groupBy("district", F.year("ts").alias("year"), F.month("ts").alias("month")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.count_if(late).alias("late_readings"),
-        F.median(delay).alias("_median_us"))
-    return out.select("district", "year", "month", "readings", "late_readings",
+    delays = materialize(readings.select(
+        "district", F.year("ts").alias("year"), F.month("ts").alias("month"),
+        F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("collected_at")).alias("delay"),
+        (F.col("collected_at") > F.timestamp_add("HOUR", F.lit(24), F.col("ts"))).alias("late")), "delays")
+    out = delays.groupBy(*keys).agg(F.count(F.lit(1)).alias("readings"), F.count_if("late").alias("late_readings"))
+    medians = quantiles(delays, keys, F.col("delay"), [0.5], ["_median_us"]).drop("n")
+    return out.join(medians, on=keys, how="left").select("district", "year", "month", "readings", "late_readings",
                       (F.col("late_readings") / F.col("readings")).alias("late_share"),
                       (F.col("_median_us") / F.lit(60_000_000.0)).alias("median_delay_minutes"))

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from civicgrid import rules
+from civicgrid.functions.text import is_valid_district
 from civicgrid.operators import facilities as fac
 from civicgrid.operators import ml, scoring, stats
 from civicgrid.operators.cleaning import keep_first
+from civicgrid.operators.generic import merge_outer
 from civicgrid.sources import air as air_src
 from civicgrid.sources import registry as reg_src
 from civicgrid.session import job_dir, materialize
@@ -23,27 +25,49 @@ FEATURES = ["pm25", "pm10", "patients", "hospitals", "smoke_free_zones", "park_a
 SCALED_FEATURES = [f"{f}_scaled" for f in FEATURES]
 
 
+def city_patients(disease: DataFrame) -> DataFrame:
+    """Patients of each district's first row in the disease report."""
+    cases = disease.where((F.col("province") == rules.CITY_PROVINCE) & F.col("district").isNotNull())
+    return keep_first(cases.select("district", "row_no", "patients"), ["district"], ["row_no"]).drop("row_no")
+
+
 def static_features(registry: DataFrame, hospitals: DataFrame, zones: DataFrame, parks: DataFrame,
                     payloads: DataFrame, disease: DataFrame) -> DataFrame:
     spine = registry.select("district", "unit").distinct()
-    hosp = fac.hospital_unit_counts(hospitals)
-    zone_counts = fac.smoke_free_zone_counts(zones).withColumnRenamed("zones", "smoke_free_zones")
-    park = fac.park_areas(parks).where(F.col("district").isNotNull()).groupBy("district").agg(
-        F.sum("area").alias("park_area"))
     items = air_src.payload_items(payloads, result_code="00")
-    air = fac.district_air_means(items).select("district", "pm25", "pm10")
-    cases = disease.where((F.col("province") == rules.CITY_PROVINCE) & F.col("district").isNotNull())
-    cases = keep_first(cases.select("district", "row_no", "patients"), ["district"], ["row_no"]).drop("row_no")
-    out = (spine.join(hosp, on=["district", "unit"], how="left")
-           .join(zone_counts, on="district", how="left")
-           .join(park, on="district", how="left")
-           .join(air, on="district", how="left")
-           .join(cases, on="district", how="left"))
+    districts = merge_outer({
+        "smoke_free_zones": fac.smoke_free_zone_counts(zones).withColumnRenamed("zones", "smoke_free_zones"),
+        "parks": fac.park_areas(parks).where(F.col("district").isNotNull()).groupBy("district").agg(
+            F.sum("area").alias("park_area")),
+        "air": fac.district_air_means(items).select("district", "pm25", "pm10"),
+        "disease": city_patients(disease)}, on=["district"])
+    out = (spine.join(fac.hospital_unit_counts(hospitals), on=["district", "unit"], how="left")
+           .join(districts, on="district", how="left"))
     return out.select("district", "unit",
                       *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
                         for c in ("hospitals", "smoke_free_zones", "park_area", "pm25", "pm10", "patients")])
 
 
+def district_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility, air and disease figures of every district name that any source has.
+
+    Names are kept as stored, so a padded one has a row of its own; ``missing`` tells which sources lack a name, and
+    their figures are 0.  Names that are no district's are left out.
+    """
+    hospitals, zones, parks, payloads, disease = (read_table(spark, data_dir, n) for n in (
+        "hospitals", "smoke_free_zones", "parks", "air_payloads", "disease_report"))
+    items = air_src.payload_items(payloads, result_code="00")
+    merged = merge_outer({
+        "hospitals": fac.hospital_unit_counts(hospitals).groupBy("district").agg(F.sum("hospitals").alias("hospitals")),
+        "smoke_free_zones": fac.smoke_free_zone_counts(zones).withColumnRenamed("zones", "smoke_free_zones"),
+        "parks": fac.park_area_by_district(parks).select("district", "park_area"),
+        "air": fac.district_air_means(items).select("district", "pm25", "pm10"),
+        "disease": city_patients(disease)}, on=["district"])
+    figures = [c for c in merged.columns if c not in ("district", "missing")]
+    return merged.where(is_valid_district("district")).select(
+        "district", *[F.coalesce(c, F.lit(0)).alias(c) for c in figures], "missing")
+
+
 def _load(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in
             ("unit_registry", "hospitals", "smoke_free_zones", "parks", "air_payloads", "disease_report")]

@@ -1,5 +1,7 @@
 """Generic operators on small rows with nulls and repeats."""
 
+import pytest
+
 from civicgrid.operators import generic as G
 
 
@@ -28,7 +30,7 @@ def test_patch_lookup_aliases(spark):
 def test_merge_outer_append_sort(spark):
     a = spark.createDataFrame([("d1", 1)], "district string, x int")
     b = spark.createDataFrame([("d2", 2)], "district string, y int")
-    merged = G.merge_outer([a, b], ["district"])
+    merged = G.merge_outer({"a": a, "b": b}, ["district"])
     assert merged.count() == 2
     appended = G.append(a, b)
     assert set(appended.columns) == {"district", "x", "y"} and appended.count() == 2
@@ -37,6 +39,25 @@ def test_merge_outer_append_sort(spark):
     assert [r.v for r in G.sort_rows(rows, ["v"], limit=2, tail=True).collect()] == [3, None]
 
 
+def test_outer_merge_equals_chained_joins_in_any_order(spark):
+    a = spark.createDataFrame([("x", 1), ("y", None), (None, 3)], "k string, a int")
+    b = spark.createDataFrame([("y", "b"), ("z", "c")], "k string, b string")
+    c = spark.createDataFrame([("x", 0.5), (None, 1.5)], "k string, c double")
+    expected = {("x", 1, None, 0.5, ("b",)), ("y", None, "b", None, ("c",)), ("z", None, "c", None, ("a", "c")),
+                (None, 3, None, 1.5, ("b",))}
+    for frames in ({"a": a, "b": b, "c": c}, {"c": c, "b": b, "a": a}):
+        rows = G.merge_outer(frames, ["k"], "lacking").collect()
+        assert {(r.k, r.a, r.b, r.c, tuple(sorted(r.lacking))) for r in rows} == expected and len(rows) == 4
+    with pytest.raises(ValueError):
+        G.merge_outer({"a": a, "again": a}, ["k"])
+
+
+def test_repeated_keys_of_a_lookup_repeat_no_row(spark):
+    df = spark.createDataFrame([("k",), ("other",), (None,)], "code string")
+    names = spark.createDataFrame([("k", "a"), ("k", "b"), (None, "c")], "key string, value string")
+    assert {tuple(r) for r in G.map_lookup(df, "code", names, "name").collect()} == {("k", "b"), ("other", None), (None, None)}
+
+
 def test_counts_and_sums(spark):
     df = spark.createDataFrame([("d", None), ("d", None), ("e", 2.0)], "district string, area double")
     sums = {r.district: r.area for r in G.sum_by(df, ["district"], "area").collect()}

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from civicgrid.operators.impute import fill_by_median, interpolate_linear, time_blocks
+from civicgrid.operators.impute import fill_by_median, interpolate_linear, interpolate_long_series, time_blocks
 
 
 def _random_series(seed, n=600, keys=4, null_share=0.4):
@@ -41,11 +41,16 @@ def _expected(pdf, direction):
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
 @pytest.mark.parametrize("direction", ["both", "forward"])
-@pytest.mark.parametrize("block_hours", [None, 1, 24])
+@pytest.mark.parametrize("block_hours", [None, 1, 24, "ranges"])
 def test_interpolation_matches_pandas(spark, seed, direction, block_hours):
     pdf = _random_series(seed)
-    block = None if block_hours is None else time_blocks("ts", block_hours)
-    got = interpolate_linear(_spark_frame(spark, pdf), "k", ["ts", "rid"], ["v"], direction, block).toPandas()
+    if block_hours == "ranges":
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small rows would share one range
+        got = interpolate_long_series(_spark_frame(spark, pdf), "k", ["ts", "rid"], ["v"], direction).toPandas()
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    else:
+        block = None if block_hours is None else time_blocks("ts", block_hours)
+        got = interpolate_linear(_spark_frame(spark, pdf), "k", ["ts", "rid"], ["v"], direction, block).toPandas()
     expected = _expected(pdf, direction)
     for rid, v in zip(got.rid, got.v):
         e = expected[rid]
