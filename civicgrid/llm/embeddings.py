@@ -3,8 +3,9 @@
 Equal vectors are brought together first.  The rest are dealt into tiles, and
 every pair of tiles is compared by one task.  Vectors are rotated so that most
 of their length lies in the leading coordinates.  The product of these, plus
-the product of the lengths of what follows, bounds the cosine from above, and
-only pairs whose bound reaches the threshold are finished in double precision.
+the product of the lengths of what follows, bounds the cosine from above.
+Coordinates are added in steps, and a pair is left as soon as its bound cannot
+reach the threshold; those that remain are decided in double precision.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ from civicgrid.llm.chunks import drawn
 from civicgrid.llm.links import connected_components, merge_labels
 from civicgrid.session import materialize
 
-TILE, SAMPLE = 4096, 10_000
-#: Leading coordinates compared first, and rows compared at once.
-LEAD, ROWS = 16, 256
+#: Bytes of the vectors of a tile: every tile is sent to as many tasks as there are tiles, so fewer ones mean less traffic.
+TILE_BYTES, SAMPLE = 8 << 20, 10_000
+#: Coordinates added in a step, and rows compared at once.
+STEP, ROWS = 16, 256
 
 
 def _units(vectors: pd.Series | list, width: int) -> np.ndarray:
@@ -42,22 +44,29 @@ def compare(a: np.ndarray, b: np.ndarray, axes: np.ndarray, threshold: float, sa
 
     ``same`` tells that both are one tile, of which each pair comes once.
     """
-    lead = min(LEAD, a.shape[1])
+    width = a.shape[1]
 
-    def bounded(x):
+    def turned(x):
         y = x @ axes
-        rest = np.linalg.norm(y[:, lead:], axis=1, keepdims=True)
-        return np.hstack((y[:, :lead], rest)).astype(np.float32)
-    left, right = bounded(a), np.ascontiguousarray(bounded(b).T)
+        return y, np.stack([np.linalg.norm(y[:, at:], axis=1) for at in range(STEP, width + STEP, STEP)], axis=1)
+    (turned_a, rest_a), (turned_b, rest_b) = turned(a), turned(b)
+    left = np.hstack((turned_a[:, :STEP], rest_a[:, :1])).astype(np.float32)
+    right = np.ascontiguousarray(np.hstack((turned_b[:, :STEP], rest_b[:, :1])).astype(np.float32).T)
     for at in range(0, len(a), ROWS):
         reach = left[at:at + ROWS] @ right >= np.float32(threshold - 1e-4)
         i, j = np.nonzero(reach)
         if len(i) > reach.size // 16:
             i, j = np.nonzero(a[at:at + ROWS] @ b.T >= threshold)
+            i = i + at
         else:
-            near = np.einsum("ij,ij->i", a[at + i], b[j]) >= threshold
+            i, sums = i + at, np.zeros(len(i))
+            for n, first in enumerate(range(0, width, STEP)):
+                step = slice(first, first + STEP)
+                sums += np.einsum("ij,ij->i", turned_a[i, step], turned_b[j, step])
+                near = sums + rest_a[i, n] * rest_b[j, n] >= threshold - 1e-9
+                i, j, sums = i[near], j[near], sums[near]
+            near = np.einsum("ij,ij->i", a[i], b[j]) >= threshold
             i, j = i[near], j[near]
-        i = i + at
         if same:
             i, j = i[i < j], j[i < j]
         yield i, j
@@ -79,7 +88,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     distinct = materialize(rows.where(usable).groupBy("embedding").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
     count, width = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    tiles = max(1, ceil(count / TILE))
+    tiles = max(1, ceil(count * 8 * (width or 1) / TILE_BYTES))
     sample = distinct.where(drawn(SAMPLE, count, "node")).select("embedding").toPandas()["embedding"]
     axes = principal_axes(_units(sample, width)) if len(sample) else np.eye(width or 1)
 

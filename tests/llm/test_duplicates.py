@@ -203,5 +203,14 @@ def test_tiles_find_the_same_links(spark, monkeypatch):
     rows = [(i, (draw.normal(size=3)).tolist()) for i in range(200)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     whole = sorted(map(tuple, embeddings.near_duplicates(table).collect()))
-    monkeypatch.setattr(embeddings, "TILE", 40)
+    monkeypatch.setattr(embeddings, "TILE_BYTES", 40 * 3 * 8)
     assert sorted(map(tuple, embeddings.near_duplicates(table).collect())) == whole
+
+
+def test_pairs_are_compared_in_steps_without_losing_one():
+    draw = np.random.default_rng(6)
+    units = np.repeat(draw.normal(size=(150, 50)), 4, axis=0) + draw.normal(scale=0.3, size=(600, 50))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    blocks = embeddings.compare(units, units, embeddings.principal_axes(units), 0.9, same=True)
+    found = {(int(i), int(j)) for rows, others in blocks for i, j in zip(rows, others)}
+    assert found == {(int(i), int(j)) for i, j in zip(*np.nonzero(np.triu(units @ units.T >= 0.9, 1)))} and len(found) > 200
