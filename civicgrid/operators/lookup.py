@@ -77,23 +77,33 @@ def annual_snapshot(scores: DataFrame, year: int, layer: str = "safety") -> Data
                       F.coalesce("_first.grade", F.lit(0)).cast("int").alias("grade"))
 
 
+def _layers_side_by_side() -> list[Column]:
+    """Aggregates over one unit's rows of a month: each layer's score, and names from the first layer that has some."""
+    priority = F.array_position(F.array(*[F.lit(l) for l in rules.LAYERS]), F.col("layer"))
+    named = F.when(F.coalesce(F.col("unit"), F.lit("")) != "", F.struct("unit", "district"))
+    return [*[F.coalesce(F.max(F.when(F.col("layer") == l, F.col("score"))), F.lit(0)).cast("int").alias(l)
+              for l in rules.LAYERS],
+            F.min_by(named, F.when(named.isNotNull(), priority)).alias("_names")]
+
+
 def unit_detail(scores: DataFrame, year: int, month: int) -> DataFrame:
     """Every layer's score side by side (0 when absent); names from the first layer with a unit name."""
     _check_month(month)
     rows = scores.where((F.col("year") == year) & (F.col("month") == month) & F.col("layer").isin(*rules.LAYERS))
-    priority = F.array_position(F.array(*[F.lit(l) for l in rules.LAYERS]), F.col("layer"))
-    named = F.when(F.coalesce(F.col("unit"), F.lit("")) != "", F.struct("unit", "district"))
-    per = rows.groupBy("unit_code").agg(
-        *[F.coalesce(F.max(F.when(F.col("layer") == l, F.col("score"))), F.lit(0)).cast("int").alias(l)
-          for l in rules.LAYERS],
-        F.min_by(named, F.when(named.isNotNull(), priority)).alias("_names"))
+    per = rows.groupBy("unit_code").agg(*_layers_side_by_side())
     return per.select(_code(), F.coalesce("_names.unit", F.lit("")).alias("unit"),
                       F.coalesce("_names.district", F.lit("")).alias("district"), *rules.LAYERS)
 
 
-def _series(points: DataFrame, value: str, start: int, end: int) -> Column:
-    """Dense array over periods start..end from (unit_code, _p, value) points (at most end-start+1 per unit)."""
-    m = F.map_from_entries(F.collect_list(F.struct(F.col("_p"), F.col(value))))
+def _period_within(start: int, end: int) -> Column:
+    """The row's period, or null outside ``start..end``: such rows only tell that the unit exists."""
+    period = _period(F.col("year"), F.col("month"))
+    return F.when(period.between(start, end), period).alias("_p")
+
+
+def _series(value: str, start: int, end: int) -> Column:
+    """Dense array over periods start..end of one unit's (_p, value) rows; rows without period are passed over."""
+    m = F.map_from_entries(F.collect_list(F.when(F.col("_p").isNotNull(), F.struct(F.col("_p"), F.col(value)))))
     return F.transform(F.sequence(F.lit(start), F.lit(end)),
                        lambda p: F.coalesce(F.try_element_at(m, p), F.lit(0)).cast("int"))
 
@@ -107,44 +117,30 @@ def layer_trend(scores: DataFrame, layer: str, year: int, month: int) -> DataFra
     check_layer(layer)
     _check_month(month)
     start, end = (year - 1) * 12, year * 12 + month - 1
-    layer_rows = scores.where(F.col("layer") == layer).withColumn("_p", _period(F.col("year"), F.col("month")))
-    codes = layer_rows.select("unit_code").distinct()
-    points = layer_rows.where(F.col("_p").between(start, end))
-    series = points.groupBy("unit_code").agg(_series(points, "score", start, end).alias("score_trend"))
-    empty = F.transform(F.sequence(F.lit(start), F.lit(end)), lambda p: F.lit(0))
-    out = codes.join(series, on="unit_code", how="left").withColumn(
-        "score_trend", F.coalesce("score_trend", empty))
+    rows = scores.where(F.col("layer") == layer).select("unit_code", _period_within(start, end), "score")
+    out = rows.groupBy("unit_code").agg(_series("score", start, end).alias("score_trend"))
     return out.select(_code(), F.lit(layer).alias("layer"), "score_trend",
                       _trend_columns("score_trend").alias("recent_trend"))
 
 
-def monthly_overall(scores: DataFrame) -> DataFrame:
-    """Non-zero mean across layers per (unit_code, period)."""
+def _by_month(scores: DataFrame, start: int, end: int, *more: Column) -> DataFrame:
+    """Non-zero mean across layers (and ``more``) per (unit_code, period)."""
     rows = scores.where(F.col("layer").isin(*rules.LAYERS))
-    return (rows.groupBy("unit_code", _period(F.col("year"), F.col("month")).alias("_p"))
-            .agg(nonzero_mean_agg(F.col("score")).alias("overall")))
+    return rows.groupBy("unit_code", _period_within(start, end)).agg(nonzero_mean_agg(F.col("score")).alias("overall"), *more)
 
 
 def overall_trend(scores: DataFrame, year: int, month: int) -> DataFrame:
     _check_month(month)
     start, end = (year - 1) * 12, year * 12 + month - 1
-    codes = scores.where(F.col("layer").isin(*rules.LAYERS)).select("unit_code").distinct()
-    points = monthly_overall(scores.where(_period(F.col("year"), F.col("month")).between(start, end)))
-    series = points.groupBy("unit_code").agg(_series(points, "overall", start, end).alias("score_last_year"))
-    empty = F.transform(F.sequence(F.lit(start), F.lit(end)), lambda p: F.lit(0))
-    out = codes.join(series, on="unit_code", how="left").withColumn(
-        "score_last_year", F.coalesce("score_last_year", empty))
+    out = _by_month(scores, start, end).groupBy("unit_code").agg(_series("overall", start, end).alias("score_last_year"))
     return out.select(_code(), "score_last_year", _trend_columns("score_last_year").alias("recent_trend"))
 
 
 def annual_trend(scores: DataFrame, years: tuple[int, ...] = rules.SAFETY_YEARS, layer: str = "safety") -> DataFrame:
     check_layer(layer)
-    rows = scores.where(F.col("layer") == layer)
-    codes = rows.select("unit_code").distinct()
-    points = rows.where((F.col("month") == 1) & F.col("year").isin(*years))
-    m = F.map_from_entries(F.collect_list(F.struct("year", "score")))
-    per = points.groupBy("unit_code").agg(m.alias("_m"))
-    out = codes.join(per, on="unit_code", how="left")
+    wanted = (F.col("month") == 1) & F.col("year").isin(*years)
+    out = scores.where(F.col("layer") == layer).groupBy("unit_code").agg(
+        F.map_from_entries(F.collect_list(F.when(wanted, F.struct("year", "score")))).alias("_m"))
     entries = F.array(*[F.struct(F.lit(y).alias("year"),
                                  F.coalesce(F.try_element_at("_m", F.lit(y)), F.lit(0)).cast("int").alias("score"))
                         for y in years])
@@ -155,9 +151,13 @@ def annual_trend(scores: DataFrame, years: tuple[int, ...] = rules.SAFETY_YEARS,
 
 
 def unit_overview(scores: DataFrame, year: int, month: int) -> DataFrame:
-    detail = unit_detail(scores, year, month).where(F.col("unit") != "")
+    """One month's layers and their mean beside the overall series, in one pass over the score table."""
+    _check_month(month)
+    start, end = (year - 1) * 12, year * 12 + month - 1
+    now = F.when(F.col("_p") == end, F.struct("_names", *rules.LAYERS))
+    per = _by_month(scores, start, end, *_layers_side_by_side()).groupBy("unit_code").agg(
+        F.max(now).alias("_now"), _series("overall", start, end).alias("score_last_year"))
     mean = nonzero_mean([F.col(l) for l in rules.LAYERS])
-    trend = overall_trend(scores, year, month)
-    out = detail.join(trend, on="code", how="left")
-    return out.select("code", "unit", "district", mean.alias("score"), *rules.LAYERS,
-                      mean.alias("average_score"), "score_last_year", "recent_trend")
+    return per.where(F.col("_now._names.unit") != "").select("*", "_now.*").select(
+        _code(), "_names.unit", F.coalesce("_names.district", F.lit("")).alias("district"), mean.alias("score"), *rules.LAYERS,
+        mean.alias("average_score"), "score_last_year", _trend_columns("score_last_year").alias("recent_trend"))
