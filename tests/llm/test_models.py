@@ -114,6 +114,25 @@ def test_patterns_match_their_plain_form(text):
         m.span() for m in IP.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
 
 
+@pytest.mark.parametrize("links", [[(0, 0, 1), (0, 1, 2)], [(0, 0, 1), (1, 0, 2), (1, 0, 3)], [(0, 0, 1), (0, 1, 2), (1, 0, 2)]])
+def test_marginals_match_all_labellings(links):
+    size, labels = 1 + max(b for _, _, b in links), len(personal_data.LABELS)
+    # Counts made up for the test: "7" is seen under two labels, "9" never.
+    field = personal_data.Field({("shape", "7", "phone"): 4, ("shape", "7", "none"): 5, ("same", "phone", "phone"): 9,
+                                 ("near", "email", "phone"): 3})
+    nodes = personal_data.Nodes("", [])
+    nodes.shape, nodes.links = ["7", "9", "7", "9"][:size], links
+    nodes.label = [personal_data.KINDS.index("phone"), *[personal_data.NONE] * (size - 1)]
+    total = np.zeros((size, labels))
+    for labelling in np.ndindex(*[labels] * size):
+        if labelling[0] == nodes.label[0]:
+            score = sum(field.unary.get(s, field.unseen)[k] for s, k in list(zip(nodes.shape, labelling))[1:])
+            score += sum(field.pairs[kind][labelling[a], labelling[b]] for kind, a, b in links)
+            total[range(size), labelling] += np.exp(score)
+    loop = len(links) >= size
+    assert field.marginals(nodes, rounds=40) == pytest.approx(total / total.sum(1, keepdims=True), abs=0.05 if loop else 1e-6)
+
+
 def test_other_forms_of_a_match_are_found(spark, docs, no_docs):
     # An invented person's contact data.
     text = "Call +1 (477) 555-0197. Later 477-555-0197. Write jo@mail.example.com or jo@mail now. Order 1234567."
