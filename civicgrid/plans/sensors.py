@@ -82,10 +82,14 @@ def sensor_stress_view(spark: SparkSession, data_dir: str) -> DataFrame:
                         "noise_mean", "noise_max", "noise_min", "vibration_x", "vibration_y", "vibration_z")
 
 
-def describe_sensor_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """District and valid mean temperature ``t`` of every reading that names its district."""
     readings = _readings(spark, data_dir, "record_no", "district", "temp_mean").where(F.col("district").isNotNull())
-    temp = readings.select("district", cleaning.in_range("temp_mean", rules.SENSOR_VALID_RANGES["temp_mean"]).alias("t"))
-    return stats.describe(temp, ["district"], "t")
+    return readings.select("district", cleaning.in_range("temp_mean", rules.SENSOR_VALID_RANGES["temp_mean"]).alias("t"))
+
+
+def describe_sensor_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.describe(district_temperatures(spark, data_dir), ["district"], "t")
 
 
 def approx_district_noise_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:

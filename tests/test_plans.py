@@ -27,7 +27,7 @@ def test_no_python_evaluation(spark, tiny, name):
 
 
 def test_sensor_projection_reads_only_needed_columns(spark, tiny):
-    plan = _plan(query("describe_sensor_temperature")(spark, tiny))
+    plan = _plan(query("district_temperatures")(spark, tiny))
     scan = [line for line in plan.splitlines() if "sensor_log" in line and "ReadSchema" in line]
     assert scan and "vibration" not in scan[0] and "lux_mean" not in scan[0]
 
