@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -14,6 +16,7 @@ from civicgrid.plans import monthly_risk
 from civicgrid.session import job_dir
 from civicgrid.sources.tables import read_table
 from civicgrid.sources.versioned import VersionedTable
+from civicgrid.streaming.sinks import AppendOnceLog
 
 # Stored rows carry the record number they came from, so later deliveries can be compared with them.
 TABLE_SCHEMA = StructType([*schemas.SCORE_TABLE.fields, StructField("record_no", LongType())])
@@ -27,44 +30,79 @@ class ScoreStore:
 
     ``table`` holds the rows; ``names`` the first (lowest record number)
     health row of every code seen so far, which names expenses rows even
-    after that row lost an upsert; ``applied`` the micro-batch ids already
-    merged, so a replayed micro-batch is skipped.
+    after that row lost an upsert.  A micro-batch is upserted by writing its
+    own rows to ``changes``, where a replay is recognised by its id; readers
+    merge them with the table.  ``applied`` lists the micro-batches that the
+    stored table version holds already.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
         self.table = VersionedTable(spark, f"{self.root}/table", TABLE_SCHEMA)
         self.names = VersionedTable(spark, f"{self.root}/health_names", NAMES_SCHEMA)
+        self.changes = AppendOnceLog(spark, f"{self.root}/changes")
         self.applied = VersionedTable(spark, f"{self.root}/applied_batches", BATCHES_SCHEMA)
 
     def load(self, scores: DataFrame, annual: DataFrame | None = None, batch_id: int | None = None) -> bool:
-        """Upsert one delivery (plus safety rows when ``annual`` is given); False if the batch was applied."""
-        spark = scores.sparkSession
-        done = self.applied.read()
-        if batch_id is not None and done is not None and done.where(F.col("batch_id") == batch_id).count() > 0:
+        """Upsert one delivery (plus safety rows when ``annual`` is given); False if the batch was applied.
+
+        A micro-batch costs what its own rows cost.  The stored table takes up
+        the changes whenever the number of micro-batches has doubled, so a
+        stream of n of them rewrites it about log2(n) times.
+        """
+        if batch_id is not None and self.changes.committed(batch_id):
             return False
         delivered = S.delivered(scores)
-        names = keep_first(self.names.read_or_empty().unionByName(S.health_names(delivered)),
-                           ["unit_code"], ["name_record"])
-        self.names.write(names)
-        names = self.names.read()
+        if batch_id is None or annual is not None:
+            self._store(delivered, annual)
+        if batch_id is not None:
+            self.changes.append(delivered, batch_id)
+            if (batch_id + 1).bit_count() == 1:
+                self._store()
+        return True
+
+    def _open_changes(self) -> DataFrame | None:
+        """Rows of the micro-batches that the stored table lacks; None if it holds all."""
+        applied = {r["batch_id"] for r in self.applied.read_or_empty().collect()}
+        if applied.issuperset(self.changes.committed()):
+            return None
+        return self.changes.read(schemas.LAYER_SCORES, applied)
+
+    def _first_names(self, delivered: DataFrame) -> DataFrame:
+        return keep_first(self.names.read_or_empty().unionByName(S.health_names(delivered)), ["unit_code"], ["name_record"])
+
+    def _upserted(self, delivered: DataFrame, names: DataFrame, annual: DataFrame | None = None) -> DataFrame:
+        """The stored table with ``delivered`` rows (and annual safety) merged into it."""
         updates = S.latest_per_key(S.conform(delivered, names))
         if annual is not None:
             updates = updates.unionByName(S.safety_rows(names, annual))
-        merged = S.merge(self.table.read_or_empty(), updates)
-        self.table.write(S.rename_expenses(merged, names))
-        if batch_id is not None:
-            new = spark.createDataFrame([(batch_id,)], BATCHES_SCHEMA)
-            self.applied.write(new if done is None else done.unionByName(new))
-        return True
+        return S.rename_expenses(S.merge(self.table.read_or_empty(), updates), names)
+
+    def _store(self, delivered: DataFrame | None = None, annual: DataFrame | None = None) -> None:
+        """Write the next table version, with all changes; merging one again after a failure alters nothing."""
+        parts = [rows for rows in (self._open_changes(), delivered) if rows is not None]
+        if not parts:
+            return
+        rows = reduce(DataFrame.unionByName, parts)
+        self.names.write(self._first_names(rows))
+        self.table.write(self._upserted(rows, self.names.read(), annual))
+        self._mark_applied()
+
+    def _mark_applied(self) -> None:
+        done = [(batch_id,) for batch_id in self.changes.committed()]
+        if done:
+            self.applied.write(self.table.spark.createDataFrame(done, BATCHES_SCHEMA))
 
     def replace(self, rows: DataFrame, names: DataFrame) -> None:
         """Make ``rows`` the whole table; what earlier loads left and a rebuild doesn't make is gone."""
         self.names.write(names)
         self.table.write(rows.select(*S.COLUMNS, S.VERSION))
+        self._mark_applied()
 
     def read(self) -> DataFrame:
-        return self.table.read_or_empty().select(*S.COLUMNS)
+        changes = self._open_changes()
+        table = self.table.read_or_empty() if changes is None else self._upserted(changes, self._first_names(changes))
+        return table.select(*S.COLUMNS)
 
 
 def scores_of(spark: SparkSession, data_dir: str) -> DataFrame:

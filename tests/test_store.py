@@ -34,6 +34,22 @@ def test_replayed_micro_batch_is_skipped(spark, tiny, scratch):
     assert store.load(scores, batch_id=0) is False
 
 
+def test_long_stream_rewrites_the_table_rarely(spark, scratch):
+    store = score_layers.ScoreStore(spark, scratch)
+    rows = [(20 - i, i, "health", 1102051000, f"name {i}", "d", 2025, 1 + i % 2, float(i), 1) for i in range(5)]
+    rows.append((50, 5, "expenses", 1102051000, None, None, 2025, 1, 7.0, 2))
+    for i, row in enumerate(rows):
+        assert store.load(spark.createDataFrame([row], LS), batch_id=i)
+    assert store.load(spark.createDataFrame(rows[-1:], LS), batch_id=5) is False
+    assert len(store.table.committed()) == 3  # after 1, 2 and 4 of the 6 batches
+    whole = score_layers.ScoreStore(spark, f"{scratch}/whole")
+    whole.load(spark.createDataFrame(rows, LS))
+    expected = {tuple(r) for r in whole.read().collect()}
+    assert {tuple(r) for r in store.read().collect()} == expected and len(expected) == 3
+    store.load(spark.createDataFrame([(60, 6, "hvac", 1, "u", "d", 2025, 1, 1.0, 1)], LS))
+    assert store.table.read().count() == 4  # a plain load stores the open changes too
+
+
 def test_upsert_rules(spark, scratch):
     store = score_layers.ScoreStore(spark, scratch)
     first = spark.createDataFrame([
