@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from civicgrid.operators.ordering import in_ranges, quantiles
+from civicgrid.operators.ordering import quantiles
 from civicgrid.session import materialize
 
 _UNBOUNDED = Window.unboundedPreceding
@@ -105,15 +110,83 @@ def interpolate_linear(df: DataFrame, key: str, order_by: list[str], cols: list[
     return y.withColumns(filled).select(*original)
 
 
+def _fill_blocks(key: str, cols: list[str]):
+    """Fill gaps that lie between known values of one key in one batch of sorted rows.
+
+    Adds each row's block and position in it; the first row of a key's block
+    also carries the block's size and its first and last known values.
+    """
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(b for b in batches if b.num_rows):
+            n, keys = batch.num_rows, batch.column(key)
+            i, codes = np.arange(n), keys.dictionary_encode(null_encoding="encode").indices.to_numpy()
+            starts = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+            sizes = np.diff(np.r_[starts, n])
+            start, end = np.repeat(starts, sizes), np.repeat(starts + sizes - 1, sizes)
+            named, others = keys.is_valid().to_numpy(zero_copy_only=False), np.ones(n, bool)
+            others[starts] = False
+            out = dict(zip(batch.schema.names, batch.columns))
+            out |= {"_blk": pa.array(np.full(n, part + number)), "_at": pa.array(i - start),
+                    "_n": pa.array(end - start + 1, mask=others)}
+            for c in cols:
+                known = batch.column(c).is_valid().to_numpy(zero_copy_only=False)
+                v = batch.column(c).to_numpy(zero_copy_only=False).copy()
+                prev = np.maximum.accumulate(np.where(known, i, -1))
+                nxt = np.minimum.accumulate(np.where(known, i, n)[::-1])[::-1]
+                for side, at, there in (("first", nxt, nxt <= end), ("last", prev[end], prev[end] >= start)):
+                    absent = others | ~there
+                    at = np.where(absent, 0, at)
+                    out[f"_{side}_i_{c}"] = pa.array(at - start, mask=absent)
+                    out[f"_{side}_v_{c}"] = pa.array(v[at], mask=absent, from_pandas=False)
+                gap = ~known & named & (prev >= start) & (nxt <= end)
+                p, q = prev[gap], nxt[gap]
+                v[gap] = v[p] + (v[q] - v[p]) * (i[gap] - p) / (q - p)
+                out[c] = pa.array(v, mask=~(known | gap), from_pandas=False)
+            yield pa.RecordBatch.from_arrays(list(out.values()), names=list(out))
+    return fill
+
+
 def interpolate_long_series(df: DataFrame, key: str, order_by: list[str], cols: list[str],
                             direction: str = "both") -> DataFrame:
-    """``interpolate_linear`` for series of any length: its blocks are ranges of about equally many rows.
+    """``interpolate_linear`` for series of any length and floating ``cols``.
 
-    ``df`` is computed once and written; a series that holds a large share of
-    all rows is spread over as many tasks as its rows need.
+    Rows are dealt out by ranges of the order and sorted once; each batch of
+    sorted rows is a block.  Gaps inside a block are filled at once and the
+    rows written.  Gaps at its edges then take the nearest known values of the
+    key's other blocks from one small row per key and block.
     """
-    placed = in_ranges(df, [key, *[F.col(c).asc_nulls_last() for c in order_by]], "_range")
-    return interpolate_linear(placed, key, order_by, cols, direction, block=F.col("_range").cast("long")).drop("_range")
+    if direction not in ("both", "forward"):
+        raise ValueError("direction must be 'both' or 'forward'")
+    order = [F.col(key), *[F.col(c).asc_nulls_last() for c in order_by]]
+    rows = df.withColumns({c: F.col(c).cast("double") for c in cols}).repartitionByRange(*order).sortWithinPartitions(*order)
+    added = [StructField(c, LongType()) for c in ("_blk", "_at", "_n")]
+    for c in cols:
+        for side in ("first", "last"):
+            added += [StructField(f"_{side}_i_{c}", LongType()), StructField(f"_{side}_v_{c}", DoubleType())]
+    placed = materialize(rows.mapInArrow(_fill_blocks(key, cols), StructType([*rows.schema.fields, *added])), "blocks")
+
+    of_key = Window.partitionBy(key)
+    before = of_key.orderBy(F.col("_blk").asc()).rowsBetween(_UNBOUNDED, -1)
+    after = of_key.orderBy(F.col("_blk").desc()).rowsBetween(_UNBOUNDED, -1)
+    blocks = placed.where(F.col("_n").isNotNull() & F.col(key).isNotNull()).withColumn(
+        "_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    ends = {f"_{side}_{c}": F.when(F.col(f"_{side}_i_{c}").isNotNull(), F.struct(
+        (F.col("_off") + F.col(f"_{side}_i_{c}")).alias("i"), F.col(f"_{side}_v_{c}").alias("v")))
+        for c in cols for side in ("first", "last")}
+    edges = materialize(blocks.select(key, "_blk", "_off", *[e.alias(n) for n, e in ends.items()]).select(
+        "*", *[F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_before_{c}") for c in cols],
+        *[F.last(f"_first_{c}", ignorenulls=True).over(after).alias(f"_after_{c}") for c in cols]), "block_edges")
+
+    at, filled = F.col("_off") + F.col("_at"), {}
+    for c in cols:
+        first, last = F.col(f"_first_{c}"), F.col(f"_last_{c}")
+        p = F.when(last["i"] < at, last).otherwise(F.col(f"_before_{c}"))
+        q = F.when(first["i"] > at, first).otherwise(F.col(f"_after_{c}"))
+        between = p["v"] + (q["v"] - p["v"]) * (at - p["i"]) / (q["i"] - p["i"])
+        value = F.when(F.col(c).isNotNull(), F.col(c)).when(p.isNotNull() & q.isNotNull(), between).when(p.isNotNull(), p["v"])
+        filled[c] = value.when(q.isNotNull(), q["v"]) if direction == "both" else value
+    return placed.select(*df.columns, "_blk", "_at").join(edges, on=[key, "_blk"], how="left").withColumns(filled).select(*df.columns)
 
 
 def fill_by_median(df: DataFrame, cols: list[str], district: str = "district", unit: str = "unit") -> DataFrame:

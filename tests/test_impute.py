@@ -60,6 +60,18 @@ def test_interpolation_matches_pandas(spark, seed, direction, block_hours):
             assert v == pytest.approx(e, abs=1e-9), rid
 
 
+def test_long_series_are_filled_across_small_batches(spark):
+    pdf = _random_series(5, null_share=0.8)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    long = interpolate_long_series(_spark_frame(spark, pdf), "k", ["ts", "rid"], ["v"])
+    got = {r.rid: r.v for r in long.collect()}
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == pytest.approx({r.rid: r.v for r in interpolate_linear(
+        _spark_frame(spark, pdf), "k", ["ts", "rid"], ["v"]).collect()}, abs=1e-9)
+    # One sort of the rows, and no window that holds them: only block edges meet again.
+    assert "Window" not in long._jdf.queryExecution().executedPlan().toString()
+
+
 def test_interpolation_keeps_every_row_and_null_keys(spark):
     pdf = _random_series(7)
     got = interpolate_linear(_spark_frame(spark, pdf), "k", ["ts", "rid"], ["v"], "both", time_blocks("ts", 1))
