@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window, functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from civicgrid.operators.ordering import quantiles
 from civicgrid.session import materialize
@@ -110,11 +110,19 @@ def interpolate_linear(df: DataFrame, key: str, order_by: list[str], cols: list[
     return y.withColumns(filled).select(*original)
 
 
-def _fill_blocks(key: str, cols: list[str]):
-    """Fill gaps that lie between known values of one key in one batch of sorted rows.
+_KNOWN = pa.struct([("i", pa.int64()), ("v", pa.float64())])
+_RUN = pa.struct([("run", pa.int64()), ("n", pa.int64()), ("known", pa.list_(pa.struct([("first", _KNOWN), ("last", _KNOWN)])))])
+_ADDED = ("_run long, _at long, _edge struct<run: long, n: long, known: array<struct<"
+          "first: struct<i: long, v: double>, last: struct<i: long, v: double>>>>")
 
-    Adds each row's block and position in it; the first row of a key's block
-    also carries the block's size and its first and last known values.
+
+def _fill_runs(key: str, cols: list[str], direction: str):
+    """Fill the gaps that one batch of sorted rows can fill; a key's rows in a batch are a run.
+
+    A run with other keys on both sides is a whole series and is filled to its
+    ends.  The first and last run of a batch may go on in other batches: their
+    first row carries ``_edge``, the run's number, size and first and last
+    known values, and rows with gaps left name their run and place in it.
     """
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId() << 32
@@ -124,25 +132,32 @@ def _fill_blocks(key: str, cols: list[str]):
             starts = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
             sizes = np.diff(np.r_[starts, n])
             start, end = np.repeat(starts, sizes), np.repeat(starts + sizes - 1, sizes)
-            named, others = keys.is_valid().to_numpy(zero_copy_only=False), np.ones(n, bool)
-            others[starts] = False
-            out = dict(zip(batch.schema.names, batch.columns))
-            out |= {"_blk": pa.array(np.full(n, part + number)), "_at": pa.array(i - start),
-                    "_n": pa.array(end - start + 1, mask=others)}
+            named, whole = keys.is_valid().to_numpy(zero_copy_only=False), (start > 0) & (end < n - 1)
+            outer = {int(s): {"run": part + 2 * number + (s > 0), "n": int(end[s] - s + 1), "known": []}
+                     for s in (start[0], start[-1]) if named[s]}
+            out, left = dict(zip(batch.schema.names, batch.columns)), np.zeros(n, bool)
             for c in cols:
                 known = batch.column(c).is_valid().to_numpy(zero_copy_only=False)
                 v = batch.column(c).to_numpy(zero_copy_only=False).copy()
                 prev = np.maximum.accumulate(np.where(known, i, -1))
                 nxt = np.minimum.accumulate(np.where(known, i, n)[::-1])[::-1]
-                for side, at, there in (("first", nxt, nxt <= end), ("last", prev[end], prev[end] >= start)):
-                    absent = others | ~there
-                    at = np.where(absent, 0, at)
-                    out[f"_{side}_i_{c}"] = pa.array(at - start, mask=absent)
-                    out[f"_{side}_v_{c}"] = pa.array(v[at], mask=absent, from_pandas=False)
-                gap = ~known & named & (prev >= start) & (nxt <= end)
-                p, q = prev[gap], nxt[gap]
-                v[gap] = v[p] + (v[q] - v[p]) * (i[gap] - p) / (q - p)
-                out[c] = pa.array(v, mask=~(known | gap), from_pandas=False)
+                for s, run in outer.items():
+                    ends = (nxt[s], prev[end[s]]) if nxt[s] <= end[s] else ()
+                    run["known"].append(dict(zip(("first", "last"), ({"i": int(at - s), "v": float(v[at])} for at in ends))))
+                gap, before, after = ~known & named, prev >= start, nxt <= end
+                inside, tail, head = gap & before & after, gap & whole & before & ~after, gap & whole & after & ~before
+                p, q = prev[inside], nxt[inside]
+                v[inside] = v[p] + (v[q] - v[p]) * (i[inside] - p) / (q - p)
+                v[tail] = v[prev[tail]]
+                if direction == "both":
+                    v[head] = v[nxt[head]]
+                else:
+                    head = np.zeros(n, bool)
+                left |= gap & ~inside & ~whole
+                out[c] = pa.array(v, mask=~(known | inside | tail | head), from_pandas=False)
+            out["_run"] = pa.array(part + 2 * number + (start > 0), mask=~left)
+            out["_at"] = pa.array(i - start, mask=~left)
+            out["_edge"] = pa.array([outer.get(at) for at in range(n)], _RUN)
             yield pa.RecordBatch.from_arrays(list(out.values()), names=list(out))
     return fill
 
@@ -151,42 +166,45 @@ def interpolate_long_series(df: DataFrame, key: str, order_by: list[str], cols:
                             direction: str = "both") -> DataFrame:
     """``interpolate_linear`` for series of any length and floating ``cols``.
 
-    Rows are dealt out by ranges of the order and sorted once; each batch of
-    sorted rows is a block.  Gaps inside a block are filled at once and the
-    rows written.  Gaps at its edges then take the nearest known values of the
-    key's other blocks from one small row per key and block.
+    Rows are dealt out by ranges of the order, sorted once, filled batch by
+    batch and written.  Only gaps at the ends of a batch are left; they take
+    the nearest known values of the key's other batches.  These come from at
+    most two small rows per batch, so they are broadcast and the table is not
+    shuffled again.
     """
     if direction not in ("both", "forward"):
         raise ValueError("direction must be 'both' or 'forward'")
     order = [F.col(key), *[F.col(c).asc_nulls_last() for c in order_by]]
     rows = df.withColumns({c: F.col(c).cast("double") for c in cols}).repartitionByRange(*order).sortWithinPartitions(*order)
-    added = [StructField(c, LongType()) for c in ("_blk", "_at", "_n")]
-    for c in cols:
-        for side in ("first", "last"):
-            added += [StructField(f"_{side}_i_{c}", LongType()), StructField(f"_{side}_v_{c}", DoubleType())]
-    placed = materialize(rows.mapInArrow(_fill_blocks(key, cols), StructType([*rows.schema.fields, *added])), "blocks")
+    schema = StructType([*rows.schema.fields, *StructType.fromDDL(_ADDED).fields])
+    placed = materialize(rows.mapInArrow(_fill_runs(key, cols, direction), schema), "runs")
 
     of_key = Window.partitionBy(key)
-    before = of_key.orderBy(F.col("_blk").asc()).rowsBetween(_UNBOUNDED, -1)
-    after = of_key.orderBy(F.col("_blk").desc()).rowsBetween(_UNBOUNDED, -1)
-    blocks = placed.where(F.col("_n").isNotNull() & F.col(key).isNotNull()).withColumn(
-        "_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    ends = {f"_{side}_{c}": F.when(F.col(f"_{side}_i_{c}").isNotNull(), F.struct(
-        (F.col("_off") + F.col(f"_{side}_i_{c}")).alias("i"), F.col(f"_{side}_v_{c}").alias("v")))
-        for c in cols for side in ("first", "last")}
-    edges = materialize(blocks.select(key, "_blk", "_off", *[e.alias(n) for n, e in ends.items()]).select(
+    before = of_key.orderBy(F.col("run").asc()).rowsBetween(_UNBOUNDED, -1)
+    after = of_key.orderBy(F.col("run").desc()).rowsBetween(_UNBOUNDED, -1)
+    runs = placed.where(F.col("_edge").isNotNull()).select(key, "_edge.*").withColumn(
+        "_off", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    ends = {f"_{side}_{c}": F.when(F.col("known")[k][side].isNotNull(), F.struct(
+        (F.col("_off") + F.col("known")[k][side]["i"]).alias("i"), F.col("known")[k][side]["v"].alias("v")))
+        for k, c in enumerate(cols) for side in ("first", "last")}
+    edges = runs.select(key, "run", "_off", *[e.alias(n) for n, e in ends.items()]).select(
         "*", *[F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_before_{c}") for c in cols],
-        *[F.last(f"_first_{c}", ignorenulls=True).over(after).alias(f"_after_{c}") for c in cols]), "block_edges")
+        *[F.last(f"_first_{c}", ignorenulls=True).over(after).alias(f"_after_{c}") for c in cols]).drop(key)
+    # One struct, so that rows without a gap left don't unpack any of it.
+    edges = materialize(edges.select("run", F.struct(*edges.drop("run").columns).alias("_near")), "run_edges")
 
-    at, filled = F.col("_off") + F.col("_at"), {}
+    near = F.col("_near")
+    at, filled = near["_off"] + F.col("_at"), {}
     for c in cols:
-        first, last = F.col(f"_first_{c}"), F.col(f"_last_{c}")
-        p = F.when(last["i"] < at, last).otherwise(F.col(f"_before_{c}"))
-        q = F.when(first["i"] > at, first).otherwise(F.col(f"_after_{c}"))
+        first, last = near[f"_first_{c}"], near[f"_last_{c}"]
+        p = F.when(last["i"] < at, last).otherwise(near[f"_before_{c}"])
+        q = F.when(first["i"] > at, first).otherwise(near[f"_after_{c}"])
         between = p["v"] + (q["v"] - p["v"]) * (at - p["i"]) / (q["i"] - p["i"])
-        value = F.when(F.col(c).isNotNull(), F.col(c)).when(p.isNotNull() & q.isNotNull(), between).when(p.isNotNull(), p["v"])
+        value = F.when(F.col(c).isNotNull() | F.col("_run").isNull(), F.col(c)).when(
+            p.isNotNull() & q.isNotNull(), between).when(p.isNotNull(), p["v"])
         filled[c] = value.when(q.isNotNull(), q["v"]) if direction == "both" else value
-    return placed.select(*df.columns, "_blk", "_at").join(edges, on=[key, "_blk"], how="left").withColumns(filled).select(*df.columns)
+    return (placed.select(*df.columns, "_run", "_at").join(F.broadcast(edges), F.col("_run") == F.col("run"), "left")
+            .withColumns(filled).select(*df.columns))
 
 
 def fill_by_median(df: DataFrame, cols: list[str], district: str = "district", unit: str = "unit") -> DataFrame:

@@ -72,6 +72,15 @@ def test_long_series_are_filled_across_small_batches(spark):
     assert "Window" not in long._jdf.queryExecution().executedPlan().toString()
 
 
+def test_long_series_are_not_shuffled_again_for_gaps_between_batches(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        long = interpolate_long_series(_spark_frame(spark, _random_series(6)), "k", ["ts", "rid"], ["v"])
+        assert "Exchange hashpartitioning" not in long._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_interpolation_keeps_every_row_and_null_keys(spark):
     pdf = _random_series(7)
     got = interpolate_linear(_spark_frame(spark, pdf), "k", ["ts", "rid"], ["v"], "both", time_blocks("ts", 1))
